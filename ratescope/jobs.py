@@ -205,3 +205,114 @@ def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def residual_by_group(spark: SparkSession, root: str) -> DataFrame:
     return runs.residual_by_group(read_residuals(spark, root))
+
+
+# ---- models ---------------------------------------------------------------------------------
+
+_EXPERIMENTS: dict[tuple, object] = {}
+
+
+def employer_experiment(spark: SparkSession, root: str, preset=None):
+    """The filing-level experiment over ``root``: one split, one encoding, fitted models.
+
+    Shared by the model queries of one session so each model family is fitted once.
+    """
+    from pyspark.sql import functions as F
+
+    from ratescope import presets
+    from ratescope.ml.experiments import Experiment
+
+    preset = preset or presets.EMPLOYER_MODELS
+    key = (spark.sparkContext.applicationId, root, "employer", preset)
+    if key not in _EXPERIMENTS:
+        _EXPERIMENTS[key] = Experiment(
+            build_features(spark, root), presets.EMPLOYER_SPEC, preset, "row_id", F.col("row_id"),
+            carry=("state", "naics_code", "size_bucket"),
+        )
+    return _EXPERIMENTS[key]
+
+
+def holdout_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded train/test side of every clean line."""
+    from ratescope.ml.holdout import holdout_assignment as assign
+
+    return assign(clean_filings(spark, root))
+
+
+def category_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per categorical column and training level: count, pooling and design-column name."""
+    from ratescope import presets
+    from ratescope.ml.encoding import category_levels as levels
+
+    exp = employer_experiment(spark, root)
+    spec = presets.EMPLOYER_SPEC
+    return levels(exp.train_rows(), spec.categorical, spec.min_frequency)
+
+
+def feature_names(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered names of the filing-level design columns."""
+    names = employer_experiment(spark, root).feature_names
+    return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
+
+
+def fit_ols_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares test predictions."""
+    return employer_experiment(spark, root).predictions("OLS").select("row_id", "y_true", "y_pred")
+
+
+def fit_forest_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest test predictions."""
+    return employer_experiment(spark, root).predictions("RandomForest").select("row_id", "y_true", "y_pred")
+
+
+def fit_boosted_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted-tree test predictions."""
+    return employer_experiment(spark, root).predictions("GBT").select("row_id", "y_true", "y_pred")
+
+
+def forest_importance_employer(spark: SparkSession, root: str) -> DataFrame:
+    """The forest's 30 largest importances by design-column name."""
+    return employer_experiment(spark, root).importances(30)
+
+
+def compare_models_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Test scores of the three model families on the filing features, best flagged."""
+    from ratescope.ml.experiments import compare_models
+
+    return compare_models(employer_experiment(spark, root))
+
+
+def best_model_residuals_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Test-row residuals of the best filing-level model with grouping columns."""
+    from ratescope.ml.experiments import best_residuals
+
+    return best_residuals(employer_experiment(spark, root))
+
+
+def city_model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The city table with the text key its holdout hashes."""
+    from ratescope.ml.holdout import city_key
+
+    return city_table(spark, root).withColumn("city_key", city_key())
+
+
+def city_ablation(spark: SparkSession, root: str, rows: DataFrame | None = None, preset=None):
+    """Structural against enriched city features over identical rows: metrics and experiments."""
+    from pyspark.sql import functions as F
+
+    from ratescope import presets
+    from ratescope.ml.experiments import feature_ablation
+
+    rows = rows if rows is not None else city_model_rows(spark, root)
+    return feature_ablation(
+        rows, [presets.STRUCTURAL_SPEC, presets.ENRICHED_SPEC], preset or presets.CITY_MODELS,
+        "city_key", F.col("city_key"),
+    )
+
+
+def feature_ablation_city(spark: SparkSession, root: str) -> DataFrame:
+    """Test R² of each model family on both city feature sets and the gain between them."""
+    key = (spark.sparkContext.applicationId, root, "city")
+    if key not in _EXPERIMENTS:
+        _EXPERIMENTS[key] = city_ablation(spark, root)
+    return _EXPERIMENTS[key][0]

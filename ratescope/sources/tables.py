@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -128,10 +129,13 @@ def read_residuals(spark: SparkSession, root: str, name: str = "holdout_residual
     return read_declared(spark, table_path(root, name), RESIDUALS_SCHEMA)
 
 
-def has_table(root: str, name: str) -> bool:
-    """Whether an optional table exists under a local or mounted data folder."""
-    path = table_path(root, name)
-    return "://" in path or os.path.exists(path)
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether an optional table exists under a data folder on any file system Spark reads."""
+    try:
+        spark.read.parquet(table_path(root, name))
+        return True
+    except AnalysisException:
+        return False
 
 
 __all__ = [
