@@ -316,3 +316,46 @@ def feature_ablation_city(spark: SparkSession, root: str) -> DataFrame:
     if key not in _EXPERIMENTS:
         _EXPERIMENTS[key] = city_ablation(spark, root)
     return _EXPERIMENTS[key][0]
+
+
+# ---- plans ----------------------------------------------------------------------------------
+
+def report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the study's report from the raw tables under ``root``; one summary row per item.
+
+    The report goes to a new folder under the session's shared checkpoint folder.
+    """
+    from ratescope.plans.report import ReportInputs, write_report
+    from ratescope.runtime import work_dir
+    from ratescope.sources import has_table
+
+    from pyspark import StorageLevel
+
+    # Eight report items read the features; compute them once for this report.
+    feats = build_features(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    inputs = ReportInputs(
+        features=feats,
+        city=city_table(spark, root) if has_table(spark, root, "city_indicators") else None,
+        runs=read_runs(spark, root) if has_table(spark, root, "model_runs") else None,
+        importances=read_importances(spark, root) if has_table(spark, root, "run_importances") else None,
+        residuals=read_residuals(spark, root) if has_table(spark, root, "holdout_residuals") else None,
+    )
+    try:
+        return write_report(spark, inputs, work_dir(spark, "report"))
+    finally:
+        feats.unpersist()
+
+
+def run_study(spark: SparkSession, root: str) -> DataFrame:
+    """Run every stage of the study from the raw tables under ``root``; one row per stage."""
+    from ratescope.plans.study import Study
+    from ratescope.runtime import work_dir
+
+    return Study(spark, root, work_dir(spark, "study")).run()
+
+
+def city_demand_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Low/medium/high petition-volume classes of cities from local-economy features."""
+    from ratescope.ml.classifier import city_demand_classifier as classify
+
+    return classify(city_table(spark, root))
