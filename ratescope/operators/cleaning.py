@@ -55,9 +55,18 @@ def land_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def one_per_line(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """One row per ``key``; copies of a line are identical, so any one may be kept.
+
+    Hash-partitioning on the key first means the de-duplication runs once per partition after
+    a single exchange, with no map-side sort (copies are too rare for a map-side pass to pay).
+    """
+    return df.repartition(key).dropDuplicates([key])
+
+
 def land_filings(raw: DataFrame) -> DataFrame:
     """The landed filing table: one row per ``row_id`` (copies of a line are identical)."""
-    return land_rows(raw).dropDuplicates(["row_id"])
+    return one_per_line(land_rows(raw))
 
 
 def _derived(landed: DataFrame) -> DataFrame:
@@ -104,7 +113,7 @@ def clean_filings(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     one row per ``row_id`` is kept; the shuffle on ``row_id`` happens after the filter.
     """
     out = clean_rows(raw)
-    return out.dropDuplicates(["row_id"]) if deduplicate else out
+    return one_per_line(out) if deduplicate else out
 
 
 def dropped_lines(raw: DataFrame) -> DataFrame:
@@ -118,11 +127,7 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
         F.when(~F.coalesce(F.col("total_petitions") > 0, F.lit(False)), F.lit("no_petitions"))
         .when(F.length("state") != 2, F.lit("bad_state"))
     )
-    return (
-        d.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["row_id"])
-    )
+    return one_per_line(d.withColumn("reason", reason).where(F.col("reason").isNotNull()))
 
 
 def dropped_by_reason(raw: DataFrame) -> DataFrame:
