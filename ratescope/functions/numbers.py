@@ -24,8 +24,11 @@ def parse_count(c: Column | str, default: int = 0) -> Column:
     64-bit integer also give ``default``.
     """
     t = strip_ws(c)
-    as_long = t.try_cast("double").try_cast("bigint")
-    return F.coalesce(F.when(t.rlike(DECIMAL_PATTERN), as_long), F.lit(default).cast("bigint"))
+    # Plain integers (the common case) parse exactly without a regex; only other text is
+    # checked against the decimal pattern and truncated through a double.
+    as_integer = t.try_cast("bigint")
+    as_decimal = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double").try_cast("bigint"))
+    return F.coalesce(as_integer, as_decimal, F.lit(default).cast("bigint"))
 
 
 def parse_year(c: Column | str) -> Column:
