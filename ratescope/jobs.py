@@ -122,6 +122,10 @@ def rate_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     return rates.rate_by_fiscal_year(clean_filings(spark, root))
 
 
+def rate_by_landing_year(spark: SparkSession, root: str) -> DataFrame:
+    return rates.rate_by_landing_year(clean_filings(spark, root))
+
+
 def rate_by_state_year(spark: SparkSession, root: str) -> DataFrame:
     return rates.rate_by_state_year(clean_filings(spark, root))
 

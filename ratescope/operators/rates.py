@@ -98,6 +98,24 @@ def rate_by_fiscal_year(clean: DataFrame) -> DataFrame:
     )
 
 
+def landing_year(ts: str = "ingested_at") -> Column:
+    """Calendar year (UTC) in which a line landed, whatever the session time zone."""
+    return F.year(F.convert_timezone(None, F.lit("UTC"), F.col(ts)))
+
+
+def rate_by_landing_year(clean: DataFrame) -> DataFrame:
+    """Per fiscal year and calendar year of landing: lines, petitions, rate, and the share of the
+    fiscal year's petitions that landed in that year.
+
+    Lines of a fiscal year keep landing for years after its first release, so a year's rate as
+    first published can differ from the settled one; this shows by how much and how late.
+    The share is a window per fiscal year over the aggregated cells only.
+    """
+    cells = rate_by_group(clean.withColumn("landing_year", landing_year()), ["fiscal_year", "landing_year"], lines=True)
+    per_year = Window.partitionBy("fiscal_year")
+    return cells.withColumn("share_of_year", F.try_divide(F.col("petitions"), F.sum("petitions").over(per_year)))
+
+
 def rate_by_state_year(clean: DataFrame) -> DataFrame:
     """Per (state, fiscal year) over lines with a known year."""
     return rate_by_group(clean.where(F.col("fiscal_year").isNotNull()), ["state", "fiscal_year"])
@@ -228,6 +246,13 @@ RATE_BY_FISCAL_YEAR_SQL = (
     f"SELECT fiscal_year, count(*) AS n_rows, {_RATE}, count(DISTINCT employer) AS n_employers "
     f"FROM {_CLEAN} GROUP BY fiscal_year"
 )
+# Lines, rate and share of the fiscal year's petitions per (fiscal year, UTC landing year).
+RATE_BY_LANDING_YEAR_SQL = (
+    f"SELECT fiscal_year, CAST(year(ingested_at AT TIME ZONE 'UTC') AS INTEGER) AS landing_year, "
+    f"count(*) AS n_rows, {_RATE}, CAST(sum(total_petitions) AS DOUBLE) / "
+    f"sum(CAST(sum(total_petitions) AS DOUBLE)) OVER (PARTITION BY fiscal_year) AS share_of_year "
+    f"FROM {_CLEAN} GROUP BY 1, 2"
+)
 # Rate per (state, fiscal year).
 RATE_BY_STATE_YEAR_SQL = (
     f"SELECT state, fiscal_year, {_RATE} FROM {_CLEAN} WHERE fiscal_year IS NOT NULL GROUP BY state, fiscal_year"
