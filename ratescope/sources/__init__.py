@@ -8,6 +8,7 @@ from ratescope.sources.tables import (
     read_filings,
     read_importances,
     read_indicators,
+    read_metrics,
     read_residuals,
     read_runs,
     table_path,
@@ -20,6 +21,7 @@ __all__ = [
     "read_filings",
     "read_importances",
     "read_indicators",
+    "read_metrics",
     "read_release_csv",
     "read_residuals",
     "read_runs",

@@ -78,6 +78,23 @@ RESIDUALS_SCHEMA = T.StructType([
 ])
 
 
+DELTA_STRUCT = T.StructType([
+    T.StructField("model", _TEXT),
+    T.StructField("enriched", T.DoubleType()),
+    T.StructField("structural", T.DoubleType()),
+    T.StructField("delta", T.DoubleType()),
+])
+
+# A metrics document as a study stage writes it: the best model (filing level) or the number
+# of cities and the per-model R-squared gains (city level), and one result per fitted model.
+METRICS_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("best_model", _TEXT),
+    T.StructField("n_cities", T.LongType()),
+    T.StructField("results", T.ArrayType(RESULT_STRUCT)),
+    T.StructField("delta_r2", T.ArrayType(DELTA_STRUCT)),
+])
+
+
 class MissingColumnsError(ValueError):
     """A stored table lacks columns that a job needs."""
 
@@ -129,6 +146,21 @@ def read_residuals(spark: SparkSession, root: str, name: str = "holdout_residual
     return read_declared(spark, table_path(root, name), RESIDUALS_SCHEMA)
 
 
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Metrics documents under ``path`` flattened to one row per fitted model.
+
+    Columns: the document's ``best_model`` and ``n_cities``, the model's ``position`` in its
+    document, then every result field (absent fields are NULL). Documents are JSON lines read
+    with a declared schema, so nothing is inferred and any number of documents may be read.
+    """
+    from pyspark.sql import functions as F
+
+    doc = spark.read.schema(METRICS_DOCUMENT_SCHEMA).json(path)
+    return doc.select("best_model", "n_cities", F.posexplode("results").alias("position", "result")).select(
+        "best_model", "n_cities", F.col("position").cast("int").alias("position"), "result.*"
+    )
+
+
 def has_table(spark: SparkSession, root: str, name: str) -> bool:
     """Whether an optional table exists under a data folder on any file system Spark reads."""
     try:
@@ -142,6 +174,7 @@ __all__ = [
     "FILINGS_SCHEMA",
     "FILING_TEXT_COLUMNS",
     "INDICATORS_SCHEMA",
+    "METRICS_DOCUMENT_SCHEMA",
     "IMPORTANCES_SCHEMA",
     "MissingColumnsError",
     "RESIDUALS_SCHEMA",
@@ -151,6 +184,7 @@ __all__ = [
     "read_filings",
     "read_importances",
     "read_indicators",
+    "read_metrics",
     "read_residuals",
     "read_runs",
     "table_path",
