@@ -1,9 +1,11 @@
 """Landing and cleaning of raw filing lines.
 
-Both steps are row-wise projections and filters, so Catalyst fuses them into one
-whole-stage-codegen span over the Parquet scan. The only shuffle is the removal of re-landed
-copies, which is done on ``row_id`` *after* the row-wise work so that a query needing three
-columns only shuffles those three, and a filter only shuffles the rows it keeps.
+Both steps are row-wise projections and filters, fused by Catalyst into whole-stage-codegen
+spans. The only shuffle is the removal of re-landed copies: one hash exchange on ``row_id``
+of just the landed text columns a query reads (column pruning reaches through it to the
+Parquet scan). Parsing and normalising run *after* that exchange, spread over its
+partitions, so the costly text work never depends on how the input happens to split: a
+release delivered as one large unsplittable file would otherwise clean in a single task.
 """
 
 from __future__ import annotations
@@ -110,10 +112,13 @@ def clean_filings(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     recomputed approval rate, and only lines with decided petitions and a two-character state.
 
     ``raw`` may be the raw or the landed table (landing is idempotent). With ``deduplicate``
-    one row per ``row_id`` is kept; the shuffle on ``row_id`` happens after the filter.
+    one row per ``row_id`` is kept; copies are dropped in the ``row_id`` exchange, before the
+    row-wise work, which then runs in parallel over the exchanged partitions.
     """
-    out = clean_rows(raw)
-    return one_per_line(out) if deduplicate else out
+    landed = land_rows(raw)
+    if deduplicate:
+        landed = one_per_line(landed)
+    return _derived(landed).where(is_valid())
 
 
 def dropped_lines(raw: DataFrame) -> DataFrame:
@@ -122,12 +127,12 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
     ``no_petitions`` when the released totals decide nothing; otherwise ``bad_state`` when the
     normalised state does not have exactly two characters.
     """
-    d = _derived(land_rows(raw))
+    d = _derived(one_per_line(land_rows(raw)))
     reason = (
         F.when(~F.coalesce(F.col("total_petitions") > 0, F.lit(False)), F.lit("no_petitions"))
         .when(F.length("state") != 2, F.lit("bad_state"))
     )
-    return one_per_line(d.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+    return d.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def dropped_by_reason(raw: DataFrame) -> DataFrame:
