@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratescope import presets
-from ratescope.functions import log1p, nan_to_null, normalize_key, null_above, ratio
+from ratescope.functions import census_region, log1p, nan_to_null, normalize_key, null_above, ratio
 from ratescope.operators.distribution import approx_distinct
 from ratescope.operators.features import BUILD_FEATURES_SQL
 from ratescope.operators.sql_fragments import key_sql
@@ -48,7 +48,9 @@ def city_outcomes(features: DataFrame, keys: Sequence[str] = CITY_KEYS) -> DataF
     """Filing outcomes per (state, city): sums, distinct employers, unweighted shares, rate.
 
     The rate is a ratio of sums; ``share_stem`` and ``share_continuing`` are plain means over
-    lines. A state determines its region, so any value of the group is the region.
+    lines. A state determines its region, so the region is looked up from the state key after
+    the aggregate: every aggregation buffer is then numeric and the roll-up stays a hash
+    aggregate (a text ``min`` or ``first`` would force sorting the filing rows).
     """
     return (
         features.groupBy(*keys)
@@ -59,10 +61,10 @@ def city_outcomes(features: DataFrame, keys: Sequence[str] = CITY_KEYS) -> DataF
             F.count_distinct("employer").alias("n_employers"),
             F.avg("is_stem").alias("share_stem"),
             F.avg("share_continuing").alias("share_continuing"),
-            F.min("region").alias("region"),
         )
         .withColumns(
             {
+                "region": census_region("state"),
                 "approval_rate": ratio("total_approvals", "total_petitions"),
                 "log_petitions": log1p("total_petitions"),
                 "log_employers": log1p("n_employers"),
