@@ -28,15 +28,49 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _children(node) -> list:
+    if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return [node.inputPlan()]
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _unbounded_global_windows(node) -> list[str]:
+    """Window operators without partition keys whose input is not cut by a limit first."""
+    found = []
+    if node.getClass().getSimpleName() == "WindowExec" and node.partitionSpec().isEmpty():
+        below, bounded = _children(node), False
+        while below:
+            name = below[0].getClass().getSimpleName()
+            if name in ("TakeOrderedAndProjectExec", "GlobalLimitExec", "CollectLimitExec"):
+                bounded = True
+                break
+            below = _children(below[0])
+        if not bounded:
+            found.append(node.toString())
+    for child in _children(node):
+        found.extend(_unbounded_global_windows(child))
+    return found
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_has_no_python_and_no_global_window(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    df = getattr(jobs, name)(spark, sf0001)
+    plan = _plan(df)
     assert "PythonUDF" not in plan and "EvalPython" not in plan, plan
-    # A Window node prints its partition keys as the second bracket; "[]" would put every
-    # input row of the window into one task.
-    for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line):
-            assert not re.search(r"\], \[\], \[", line), line
+    # A window without partition keys puts all of its input in one task; it is allowed only
+    # over the few rows left by a top-k limit.
+    assert _unbounded_global_windows(df._jdf.queryExecution().executedPlan()) == []
+
+
+def test_global_window_check_detects_one(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(100).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert len(_unbounded_global_windows(df._jdf.queryExecution().executedPlan())) == 1
+    limited = spark.range(100).orderBy("id").limit(5).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert _unbounded_global_windows(limited._jdf.queryExecution().executedPlan()) == []
 
 
 def test_employer_volume_is_a_join_not_a_window(spark, sf0001):
