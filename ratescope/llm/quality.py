@@ -176,30 +176,48 @@ def _threshold(scored: DataFrame, false_share: float) -> float:
     return float(gain.idxmax()) / 1000 if table["bad"].max() and table["good"].max() and gain.max() > 0 else 1.01
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, trees: int = 200, false_share: float = 0.002
-) -> DataFrame:
-    """doc_id, the statistics, anomaly, base_failed and kept for every document.
-
-    labels: doc_id and quality (1 good, 0 bad). The forest is fitted on at most ``sample_rows`` labelled
-    rows, chosen by a hash of their ids; counts, scores and the threshold cover all rows.
-    """
-    measured = stage(measure(docs), "quality-measures")
-    known = (
-        labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("long").alias("quality"))
-        .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    )
-    known = measured.join(known, "doc_id").filter(~base_failed())
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("quality", *SHARES).toPandas()
-    good = sample["quality"].to_numpy() == 1
-    forest = IsolationForest.fit(sample[[*SHARES]].to_numpy(float), good, trees) if good.any() else None
-    most = _threshold(_with_score(known, forest), false_share)
-    return _with_score(measured, forest).withColumns(
-        {"base_failed": base_failed(), "kept": ~base_failed() & (F.col("anomaly") < most)}
-    )
+@dataclass
+class QualityJudge:
+    """forest: None if there were no good labelled rows; most: the anomaly from which on a text is rejected."""
+
+    forest: IsolationForest | None
+    most: float
+
+    @classmethod
+    def fit(
+        cls, measured: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, trees: int = 200, false_share: float = 0.002
+    ) -> QualityJudge:
+        """measured: doc_id and the statistics; labels: doc_id and quality (1 good, 0 bad).
+
+        The forest is fitted on at most ``sample_rows`` labelled rows, chosen by a hash of their ids; the
+        threshold covers all of them.
+        """
+        known = (
+            labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("long").alias("quality"))
+            .groupBy("doc_id").agg(F.min("quality").alias("quality"))
+        )
+        known = measured.join(known, "doc_id").filter(~base_failed())
+        sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("quality", *SHARES).toPandas()
+        good = sample["quality"].to_numpy() == 1
+        forest = IsolationForest.fit(sample[[*SHARES]].to_numpy(float), good, trees) if good.any() else None
+        return cls(forest, _threshold(_with_score(known, forest), false_share))
+
+    def judge(self, measured: DataFrame) -> DataFrame:
+        """Adds anomaly, base_failed and kept to rows with the statistics."""
+        return _with_score(measured, self.forest).withColumns(
+            {"base_failed": base_failed(), "kept": ~base_failed() & (F.col("anomaly") < self.most)}
+        )
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass, with their columns; the texts themselves are never shuffled."""
+    judge = QualityJudge.fit(stage(measure(docs), "quality-measures"), labels)
+    held = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("measured_text"))
+    return judge.judge(measure(held, "measured_text", ("row",))).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to keep: base rules first, then the anomaly of their statistics."""
-    judged = judge_quality(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
+    measured = stage(measure(spark.read.parquet(f"{folder}/documents.parquet")), "quality-measures")
+    judged = QualityJudge.fit(measured, spark.read.parquet(f"{folder}/labels.parquet")).judge(measured)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "anomaly")

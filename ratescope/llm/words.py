@@ -13,8 +13,8 @@ import numpy as np
 import pandas as pd
 
 SPACES = b" \t\n\v\f\r"
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
+#: White space and ASCII punctuation.
+MARKS = SPACES + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _WINDOW = 1 << 20  # bytes hashed at a time, to bound memory
 
 
@@ -60,7 +60,10 @@ class Words:
         return out, np.arange(n) + size <= np.repeat(self.first[1:], self.counts)
 
 
-def hash_words(texts: list[str]) -> Words:
+def hash_words(texts: list[str], separators: bytes = SPACES) -> Words:
+    """separators: the ASCII characters between words; a line feed must be one of them."""
+    apart = np.zeros(256, bool)
+    apart[list(separators)] = True
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     text_at = np.zeros(len(encoded) + 1, np.int64)
     np.cumsum([len(t) + 1 for t in encoded], out=text_at[1:])
@@ -68,11 +71,11 @@ def hash_words(texts: list[str]) -> Words:
     starts, ends, hashes, at = [], [], [], 0
     while at < len(blob):
         stop = min(at + _WINDOW, len(blob))
-        while stop < len(blob) and not _IS_SPACE[blob[stop - 1]]:  # never cut a word
-            more = np.flatnonzero(_IS_SPACE[blob[stop : stop + _WINDOW]])
+        while stop < len(blob) and not apart[blob[stop - 1]]:  # never cut a word
+            more = np.flatnonzero(apart[blob[stop : stop + _WINDOW]])
             stop = stop + int(more[0]) + 1 if len(more) else min(stop + _WINDOW, len(blob))
         part = blob[at:stop]
-        letter = np.concatenate(([False], ~_IS_SPACE[part], [False]))
+        letter = np.concatenate(([False], ~apart[part], [False]))
         edge = np.flatnonzero(letter[1:] != letter[:-1])
         a, b = edge[::2], edge[1::2]
         if len(a):
@@ -88,6 +91,15 @@ def hash_words(texts: list[str]) -> Words:
     return Words(blob, text_at, starts, join(ends, np.int64), join(hashes, np.uint64), np.searchsorted(starts, text_at))
 
 
+def occurrences(keys: np.ndarray) -> np.ndarray:
+    """How many equal keys stand before each key."""
+    order = np.argsort(keys, kind="stable")
+    new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))[: len(keys)]
+    first, out = np.flatnonzero(new), np.empty(len(keys), np.int64)
+    out[order] = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    return out
+
+
 def slices(frames: Iterator[pd.DataFrame], column: str, size: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """The rows in frames of about ``size`` characters, so that a task's memory doesn't follow the batch
     size; a null text becomes an empty one."""
