@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratescope.llm.staging import stage
-from ratescope.llm.tokens import END, encoder, vocabulary_file
+from ratescope.llm.tokens import END, encoder, id_type, vocabulary_file
 from ratescope.llm.words import slices
 from ratescope.runtime import work_dir
 
@@ -58,25 +58,26 @@ def decode_values(control: bytes, data: bytes, n: int) -> np.ndarray:
     return (raw[at[:, None] + _SOURCE[control]] * _EXISTS[control]).astype(np.uint8).view("<u4").ravel()[:n]
 
 
-def token_ids(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id and ids of every document, the end id included, as little-endian unsigned 32-bit integers."""
+def token_ids(docs: DataFrame, vocabulary: str, kind: str) -> DataFrame:
+    """doc_id and ids of every document, the end id included, as integers of this type."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text"):
             ids = encoder(vocabulary).encode(frame["text"].tolist())
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [x + END for x in ids]})
+            ids = [np.frombuffer(x + END, "<u4").astype(kind).tobytes() for x in ids]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": ids})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary")
 
 
-def rank_ids(tokens: DataFrame) -> pd.DataFrame:
+def rank_ids(tokens: DataFrame, kind: str) -> pd.DataFrame:
     """token and rank of every id in use, the most frequent first; no longer than the vocabulary."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for frame in frames:
             for ids in frame["ids"]:
-                n = np.bincount(np.frombuffer(ids, "<u4"))
+                n = np.bincount(np.frombuffer(ids, kind))
                 total = np.pad(total, (0, max(0, len(n) - len(total))))
                 total[: len(n)] += n
         token = np.flatnonzero(total)
@@ -89,18 +90,20 @@ def rank_ids(tokens: DataFrame) -> pd.DataFrame:
 
 def write_token_files(docs: DataFrame, path: str, *, vocabulary: str | None = None) -> None:
     spark = docs.sparkSession
-    tokens = stage(token_ids(docs, vocabulary or vocabulary_file()), "token-ids")
-    ranks = rank_ids(tokens)
+    vocabulary = vocabulary or vocabulary_file()
+    kind = id_type(vocabulary)
+    tokens = stage(token_ids(docs, vocabulary, kind), "token-ids")
+    ranks = rank_ids(tokens, kind)
     rank_of = np.zeros(int(ranks["token"].max()) + 1 if len(ranks) else 1, np.uint32)
     rank_of[ranks["token"]] = ranks["rank"]
 
     def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            coded = [encode_values(rank_of[np.frombuffer(ids, "<u4")]) for ids in frame["ids"]]
+            coded = [encode_values(rank_of[np.frombuffer(ids, kind)]) for ids in frame["ids"]]
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"],
-                    "n_tokens": frame["ids"].str.len() // 4,
+                    "n_tokens": frame["ids"].str.len() // np.dtype(kind).itemsize,
                     "control": [c for c, _ in coded],
                     "data": [d for _, d in coded],
                 }

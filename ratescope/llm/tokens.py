@@ -2,7 +2,7 @@
 
 Byte-level vocabularies of the GPT-2 kind start a new token at every space or line feed that
 follows other text. Texts repeat their words, so each worker encodes a word once and then looks
-its ids up. Texts in which white space meets white space are encoded whole.
+its ids up. Texts with other white space, or with white space next to white space, are encoded whole.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ import numpy as np
 VOCABULARY = "byte_bpe_50k.json"
 END = np.array([0], "<u4").tobytes()
 
-_PIECES = re.compile(r"[ \n]?[^ \n]+|[ \n]")
-_RUN = re.compile(r"\s\s")
-_REMEMBERED = 400_000  # words a worker keeps, about 80 MB
+_PIECES = re.compile(r" ?[^ \n]+|\n")
+_ODD_SPACE = ("  ", "\n\n", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
+_REMEMBERED = 600_000  # words a worker keeps, about 120 MB
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -36,7 +36,9 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self._tokenizer = Tokenizer.from_file(file)
         self._tokenizer.encode_special_tokens = True
-        self._seen: dict[str, bytes] = {}
+        line_feed = self._encode(["\n"])[0]
+        self._line_feed = int.from_bytes(line_feed, "little")
+        self._seen: dict[str, bytes] = {"\n": line_feed}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -44,17 +46,35 @@ class Encoder:
         ends = np.cumsum([4 * len(x) for x in ids]).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words without white space but a space before them, encoded as the lines of one text: a line feed between
+        words is a token of its own."""
+        if not words:
+            return []
+        ids = np.frombuffer(self._encode(["\n".join(words)])[0], "<u4")
+        ends = [*np.flatnonzero(ids == self._line_feed).tolist(), len(ids)]
+        flat = ids.tobytes()
+        return [flat[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = {t for t in texts if _RUN.search(t)}
+        whole = {t for t in texts if t.endswith(" ") or any(s in t for s in _ODD_SPACE)}
         pieces = [[] if t in whole else _PIECES.findall(t) for t in texts]
-        if len(self._seen) > _REMEMBERED:
-            self._seen.clear()
-        new = [*(set(chain.from_iterable(pieces)) - self._seen.keys())]
-        self._seen.update(zip(new, self._encode(new)))
+        used = set(chain.from_iterable(pieces))
+        new = [*(used - self._seen.keys() - {"\n"})]
+        if len(self._seen) + len(new) > _REMEMBERED:  # words that come again are worth keeping
+            self._seen = {w: self._seen[w] for w in (used & self._seen.keys()) | {"\n"}}
+        self._seen.update(zip(new, self._encode_words(new)))
         rest = dict(zip(whole, self._encode([*whole])))
         return [rest[t] if t in rest else b"".join(map(self._seen.__getitem__, p)) for t, p in zip(texts, pieces)]
 
 
+def id_type(file: str) -> str:
+    """The narrowest type that holds the vocabulary's ids."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(file).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 @lru_cache(maxsize=2)
 def encoder(file: str) -> Encoder:
     """One encoder per worker process, kept from task to task."""
