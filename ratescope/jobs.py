@@ -213,7 +213,24 @@ def residual_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- models ---------------------------------------------------------------------------------
 
-_EXPERIMENTS: dict[tuple, object] = {}
+_EXPERIMENTS: dict[tuple, tuple] = {}
+
+
+def _shared(spark: SparkSession, root: str, name: str, table: str, make):
+    """What ``make`` returned for this name while the table's files are the same; when they change, its
+    experiments' stored rows are released and it is made anew."""
+    files = spark.read.parquet(f"{root}/{table}.parquet").select(
+        "_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size"
+    ).distinct()
+    version = (spark.sparkContext.applicationId, *sorted(map(tuple, files.collect())))
+    known, made, experiments = _EXPERIMENTS.get((root, name), (None, None, ()))
+    if known != version:
+        if known and known[0] == version[0]:
+            for experiment in experiments:
+                experiment.release()
+        made, experiments = make()
+        _EXPERIMENTS[root, name] = version, made, experiments
+    return made
 
 
 def employer_experiment(spark: SparkSession, root: str, preset=None):
@@ -227,13 +244,15 @@ def employer_experiment(spark: SparkSession, root: str, preset=None):
     from ratescope.ml.experiments import Experiment
 
     preset = preset or presets.EMPLOYER_MODELS
-    key = (spark.sparkContext.applicationId, root, "employer", preset)
-    if key not in _EXPERIMENTS:
-        _EXPERIMENTS[key] = Experiment(
+
+    def make():
+        experiment = Experiment(
             build_features(spark, root), presets.EMPLOYER_SPEC, preset, "row_id", F.col("row_id"),
             carry=("state", "naics_code", "size_bucket"),
         )
-    return _EXPERIMENTS[key]
+        return experiment, (experiment,)
+
+    return _shared(spark, root, f"employer {preset}", "petition_filings", make)
 
 
 def holdout_assignment(spark: SparkSession, root: str) -> DataFrame:
@@ -316,10 +335,16 @@ def city_ablation(spark: SparkSession, root: str, rows: DataFrame | None = None,
 
 def feature_ablation_city(spark: SparkSession, root: str) -> DataFrame:
     """Test R² of each model family on both city feature sets and the gain between them."""
-    key = (spark.sparkContext.applicationId, root, "city")
-    if key not in _EXPERIMENTS:
-        _EXPERIMENTS[key] = city_ablation(spark, root)
-    return _EXPERIMENTS[key][0]
+    metrics, experiments = city_ablation(spark, root)
+    return released(metrics, experiments)
+
+
+def released(metrics: DataFrame, experiments: dict) -> DataFrame:
+    """The few rows of a comparison as a table of their own, its experiments' stored rows released."""
+    rows = metrics.collect()
+    for experiment in experiments.values():
+        experiment.release()
+    return metrics.sparkSession.createDataFrame(rows, metrics.schema)
 
 
 # ---- plans ----------------------------------------------------------------------------------

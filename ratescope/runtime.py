@@ -9,6 +9,7 @@ the setting (tests, a laptop) gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,14 +19,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.match(r"local(\[|$)", spark.sparkContext.master) is not None
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
+def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up for RDD and DataFrame checkpoints.
 
-    Read from ``spark.checkpoint.dir``; only a local session without it gets a temporary one.
-    A cluster session without it returns ``None`` (jobs then run without checkpoints).
+    Read from ``spark.checkpoint.dir``. Only a local session without it gets a temporary one; a
+    cluster must name a folder that all executors share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         if not _is_local(spark):
-            return None
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder all executors share")
         configured = tempfile.mkdtemp(prefix="ratescope-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -42,10 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder for one run's intermediate tables under the shared folder."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder all executors share")
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def _memory_mb(text: str) -> int:

@@ -5,10 +5,10 @@ progress and operator state in a checkpoint folder, so a stopped job resumes whe
 off: the file source replays nothing it has committed, the file sink commits each micro-batch
 exactly once, and state (seen line ids, running totals) is restored from the checkpoint.
 
-Re-landed copies of a line carry the same ``row_id`` and the same landing time, so
-de-duplication keys on ``row_id`` within a landing-time watermark: state for a line is kept
-only while a copy could still arrive, which keeps the state bounded however long the stream
-runs.
+A line may arrive years after its neighbours, so no line is dropped for being late. Re-landed copies
+carry the same ``row_id`` and the same landing time: a batch's lines are compared with the stored
+lines of the same landing months, and only new ones are added. Each batch writes files of its own,
+so a batch that runs again after a failure replaces them instead of adding to them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratescope.operators.cleaning import clean_rows
 from ratescope.operators.rates import rate_by_group
 from ratescope.sources.tables import FILINGS_SCHEMA
+from ratescope.streaming.upsert import table_exists
 
 STREAM_CLEAN_COLUMNS: tuple[str, ...] = (
     "row_id", "fiscal_year", "employer", "state", "city", "naics_code",
@@ -35,14 +36,29 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def unique_lines(lines: DataFrame, copy_window: str = "7 days") -> DataFrame:
-    """Each ``row_id`` once: copies landing within ``copy_window`` of the first are dropped."""
-    return lines.withWatermark("ingested_at", copy_window).dropDuplicatesWithinWatermark(["row_id"])
+def add_new_lines(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Clean a batch and store the lines that the table lacks; returns them as stored."""
+    spark = batch.sparkSession
+    lines = clean_rows(batch.dropDuplicates(["row_id"])).select(*STREAM_CLEAN_COLUMNS)
+    lines = lines.withColumns({"landed": F.date_format("ingested_at", "yyyyMM").cast("int"), "batch": F.lit(batch_id)})
+    if table_exists(spark, table_dir):
+        months = [r["landed"] for r in lines.select("landed").distinct().collect()]  # one value per month
+        stored = spark.read.parquet(table_dir).where(F.col("landed").isin(months) & (F.col("batch") != batch_id))
+        lines = lines.join(stored.select("row_id"), "row_id", "left_anti")
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch", "landed").parquet(table_dir)
+    return spark.read.parquet(table_dir).where(F.col("batch") == batch_id)
 
 
-def cleaned_stream(lines: DataFrame, copy_window: str = "7 days") -> DataFrame:
-    """Clean lines as they land, each line once."""
-    return clean_rows(unique_lines(lines, copy_window)).select(*STREAM_CLEAN_COLUMNS)
+def _run(lines: DataFrame, checkpoint_dir: str, publish) -> StreamingQuery:
+    query = (
+        lines.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
 
 
 def run_clean_stream(
@@ -51,24 +67,17 @@ def run_clean_stream(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    copy_window: str = "7 days",
 ) -> StreamingQuery:
     """Append cleaned lines to the clean table; processes what has landed, then stops.
 
     Run it again after more files land (or after a failure) and it resumes from the
     checkpoint: nothing is lost or written twice.
     """
-    query = (
-        cleaned_stream(read_landing(spark, landing_dir, max_files_per_trigger), copy_window)
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        add_new_lines(batch, batch_id, table_dir)
+
+    return _run(read_landing(spark, landing_dir, max_files_per_trigger), checkpoint_dir, publish)
 
 
 def run_state_rates_stream(
@@ -77,35 +86,36 @@ def run_state_rates_stream(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    copy_window: str = "7 days",
 ) -> StreamingQuery:
     """Keep per-state petitions, approvals and rate current as lines land.
 
-    Running totals live in the checkpointed state store; after each micro-batch the complete
-    (state-sized) result replaces the snapshot table, so readers always see a consistent one.
-    Late lines of old fiscal years count like any other line.
+    The lines seen and each batch's totals are stored beside the checkpoint. After each batch the sum of
+    the totals becomes a new version under ``table_dir``; :func:`read_state_rates` reads the newest.
     """
-    lines = cleaned_stream(read_landing(spark, landing_dir, max_files_per_trigger), copy_window)
-    totals = lines.groupBy("state").agg(
-        F.sum("total_petitions").cast("bigint").alias("petitions"),
-        F.sum("total_approvals").cast("bigint").alias("approvals"),
-    )
+    seen, by_batch = f"{checkpoint_dir}-lines", f"{checkpoint_dir}-totals"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "state", "petitions", "approvals",
-            F.try_divide(F.col("approvals"), F.col("petitions")).alias("approval_rate"),
-        ).write.mode("overwrite").parquet(table_dir)
-
-    query = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+        totals = add_new_lines(batch, batch_id, seen).groupBy("state").agg(
+            F.sum("total_petitions").cast("bigint").alias("petitions"),
+            F.sum("total_approvals").cast("bigint").alias("approvals"),
+        )
+        totals.write.mode("overwrite").parquet(f"{by_batch}/batch={batch_id}")
+        (
+            spark.read.schema("state string, petitions bigint, approvals bigint").parquet(by_batch)
+            .groupBy("state")
+            .agg(F.sum("petitions").alias("petitions"), F.sum("approvals").alias("approvals"))
+            .withColumn("approval_rate", F.try_divide(F.col("approvals"), F.col("petitions")))
+            .write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        )
+
+    return _run(read_landing(spark, landing_dir, max_files_per_trigger), checkpoint_dir, publish)
+
+
+def read_state_rates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of the per-state rates."""
+    versions = spark.read.parquet(table_dir)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
 
 
 def landing_volume_stream(lines: DataFrame, lateness: str = "32 days") -> DataFrame:

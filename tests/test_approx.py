@@ -51,3 +51,10 @@ def test_approx_quantiles_rank_within_one_percent(spark, sf001):
             target = math.ceil(q * n)
             distance = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
             assert distance <= tol, (state, name, v, lo, hi, target)
+
+
+def test_a_blank_employer_counts_as_one(spark):
+    from ratescope.operators.distribution import approx_distinct
+
+    rows = spark.createDataFrame([("A", ""), ("A", "B"), ("A", "B")], "city string, employer string")
+    assert rows.groupBy("city").agg(approx_distinct("employer").alias("n")).first()["n"] == 2

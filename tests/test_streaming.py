@@ -36,7 +36,7 @@ def sorted_rows(df):
 def test_clean_stream_survives_a_restart(spark, tmp_path):
     raw = made_up_filings(spark)
     landing, table, ck = (str(tmp_path / p) for p in ("landing", "table", "ck"))
-    for year in (2020, 2021):
+    for year in (2021, 2020):  # the older year lands last
         raw.where(F.year("ingested_at") == year).coalesce(1).write.mode("append").parquet(landing)
         streams.run_clean_stream(spark, landing, table, ck, max_files_per_trigger=1)
     got = spark.read.parquet(table).select(*streams.STREAM_CLEAN_COLUMNS)
@@ -50,10 +50,10 @@ def test_clean_stream_survives_a_restart(spark, tmp_path):
 def test_state_totals_stream_counts_each_line_once(spark, tmp_path):
     raw = made_up_filings(spark)
     landing, table, ck = (str(tmp_path / p) for p in ("landing", "table", "ck"))
-    for year in (2020, 2021):
+    for year in (2021, 2020, 2021):  # the older year lands late, then the newer one lands again
         raw.where(F.year("ingested_at") == year).coalesce(1).write.mode("append").parquet(landing)
         streams.run_state_rates_stream(spark, landing, table, ck, max_files_per_trigger=1)
-    got = spark.read.parquet(table)
+    got = streams.read_state_rates(spark, table)
     want = rate_by_group(clean_filings(raw), ["state"])
     assert sorted_rows(got) == sorted_rows(want)
 
@@ -79,6 +79,7 @@ def test_upsert_by_month_is_idempotent(spark, tmp_path):
     for m in months + months[:2]:
         upsert_clean_batch(spark, raw.where(month == m), table)
     got = read_clean_table(spark, table)
+    assert dict(got.dtypes)["fiscal_year"] == "bigint"
     want = clean_filings(raw).select(*got.columns)
     assert sorted_rows(got) == sorted_rows(want)
     assert any(d.startswith("fiscal_year=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(table))
