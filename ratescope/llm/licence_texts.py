@@ -102,6 +102,7 @@ NOTICES = (
 SPELLINGS = (
     ("licence", "license"),
     ("licenced", "licensed"),
+    ("sublicence", "sublicense"),
     ("sub license", "sublicense"),
     ("sub licence", "sublicense"),
     ("copyright owner", "copyright holder"),

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from ratescope.llm.licence_texts import NOTICES, SPELLINGS, TEXTS
 
-#: A line that says who holds the rights: it starts with the word or sign and names a year or holder.
-_COPYRIGHT_LINE = r"(?m)^[ \t/*#;-]*(?:copyright|\(c\)|©|all rights reserved\.?[ \t]*$)[^\n]*$"
+#: A line that says who holds the rights. The word alone may as well start a line of the licence.
+_COPYRIGHT_LINE = (
+    r"(?m)^[ \t/*#;-]*(?:copyright[ \t:]*(?:\(c\)|©|by\b|\d{4})|\(c\)[ \t]*(?:copyright|\d{4})|©|all rights reserved\.?[ \t]*$)[^\n]*$"
+)
 
 
 def canonical_lines(text: Column) -> Column:

@@ -106,7 +106,10 @@ class IsolationForest:
 
     @classmethod
     def fit(cls, sample: np.ndarray, good: np.ndarray, trees: int = 200, rows: int = 64, seed: int = 7) -> IsolationForest:
-        """sample: one row of statistics per text; good: which of them are good."""
+        """sample: one row of statistics per text; good: which of them are good. Anomalies are found by being few,
+        so bad texts make up a twentieth at most."""
+        few = good | (np.cumsum(~good) <= max(1, good.sum() // 20))
+        sample, good = sample[few], good[few]
         rng, rows = np.random.default_rng(seed), min(rows, len(sample))
         low, high = np.quantile(sample[good], (0.001, 0.999), axis=0)
         sample = cls._excess(sample, low, high)

@@ -55,7 +55,7 @@ class Words:
         """Hash of the ``size`` words from each word on, and whether they lie in one text."""
         n = len(self.hashes)
         out = np.zeros(n, np.uint64)
-        for k in range(size):
+        for k in range(min(size, n)):
             out[: n - k] = mix(out[: n - k] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[k:])
         return out, np.arange(n) + size <= np.repeat(self.first[1:], self.counts)
 
