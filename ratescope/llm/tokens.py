@@ -19,7 +19,7 @@ END = np.array([0], "<u4").tobytes()
 
 _PIECES = re.compile(r" ?[^ \n]+|\n")
 _ODD_SPACE = ("  ", "\n\n", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
-_REMEMBERED = 600_000  # words a worker keeps, about 120 MB
+_REMEMBERED = 250_000  # words a worker keeps, about 50 MB
 
 
 def vocabulary_file(folder: str | None = None) -> str:
