@@ -18,6 +18,8 @@ VOCABULARY = "byte_bpe_50k.json"
 END = np.array([0], "<u4").tobytes()
 
 _PIECES = re.compile(r" ?[^ \n]+|\n")
+#: English letters are a token sequence of their own, and so is a single mark after them.
+_PLAIN = re.compile(r"( ?[A-Za-z]+)([.,:;!?]?)")
 _ODD_SPACE = ("  ", "\n\n", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
 _REMEMBERED = 250_000  # words a worker keeps, about 50 MB
 
@@ -36,6 +38,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self._tokenizer = Tokenizer.from_file(file)
         self._tokenizer.encode_special_tokens = True
+        self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         line_feed = self._encode(["\n"])[0]
         self._line_feed = int.from_bytes(line_feed, "little")
         self._seen: dict[str, bytes] = {"\n": line_feed}
@@ -46,6 +49,19 @@ class Encoder:
         ends = np.cumsum([4 * len(x) for x in ids]).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """Plain words go straight to the merges, which takes half the time; the byte-level form of a space is "Ġ"."""
+        merges, ids, out, other = self._tokenizer.model.tokenize, self._bytes, {}, []
+        for word in words:
+            if plain := _PLAIN.fullmatch(word):
+                letters, mark = plain.groups()
+                found = merges(letters.replace(" ", "Ġ"))
+                out[word] = b"".join([ids[t.id] for t in (found + merges(mark) if mark else found)])
+            else:
+                other.append(word)
+        out.update(zip(other, self._encode_words(other)))
+        return out
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Words without white space but a space before them, encoded as the lines of one text: a line feed between
         words is a token of its own."""
@@ -63,7 +79,7 @@ class Encoder:
         new = [*(used - self._seen.keys() - {"\n"})]
         if len(self._seen) + len(new) > _REMEMBERED:  # words that come again are worth keeping
             self._seen = {w: self._seen[w] for w in (used & self._seen.keys()) | {"\n"}}
-        self._seen.update(zip(new, self._encode_words(new)))
+        self._seen.update(self._encode_new(new))
         rest = dict(zip(whole, self._encode([*whole])))
         return [rest[t] if t in rest else b"".join(map(self._seen.__getitem__, p)) for t, p in zip(texts, pieces)]
 
