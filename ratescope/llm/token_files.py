@@ -76,8 +76,9 @@ def rank_ids(tokens: DataFrame, kind: str) -> pd.DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for frame in frames:
-            for ids in frame["ids"]:
-                n = np.bincount(np.frombuffer(ids, kind))
+            part = frame["ids"].str.len().cumsum() // 2_000_000
+            for _, ids in frame["ids"].groupby(part):
+                n = np.bincount(np.frombuffer(b"".join(ids), kind))
                 total = np.pad(total, (0, max(0, len(n) - len(total))))
                 total[: len(n)] += n
         token = np.flatnonzero(total)

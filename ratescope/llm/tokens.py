@@ -18,10 +18,13 @@ VOCABULARY = "byte_bpe_50k.json"
 END = np.array([0], "<u4").tobytes()
 
 _PIECES = re.compile(r" ?[^ \n]+|\n")
-#: English letters are a token sequence of their own, and so is a single mark after them.
-_PLAIN = re.compile(r"( ?[A-Za-z]+)([.,:;!?]?)")
+#: Latin and Cyrillic letters are a token sequence of their own, and so is a single mark after them.
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ȳЀ-ҁ]+)([.,:;!?]?)")
+#: Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes as characters from 256 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_LEVEL = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 _ODD_SPACE = ("  ", "\n\n", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
-_REMEMBERED = 250_000  # words a worker keeps, about 50 MB
+_REMEMBERED = 200_000  # words after which a worker forgets those it has not met since the last time; about 50 MB
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -42,6 +45,7 @@ class Encoder:
         line_feed = self._encode(["\n"])[0]
         self._line_feed = int.from_bytes(line_feed, "little")
         self._seen: dict[str, bytes] = {"\n": line_feed}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -50,11 +54,13 @@ class Encoder:
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def _encode_new(self, words: list[str]) -> dict[str, bytes]:
-        """Plain words go straight to the merges, which takes half the time; the byte-level form of a space is "Ġ"."""
+        """Plain words go straight to the merges, which takes half the time."""
         merges, ids, out, other = self._tokenizer.model.tokenize, self._bytes, {}, []
         for word in words:
             if plain := _PLAIN.fullmatch(word):
                 letters, mark = plain.groups()
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(_LEVEL)
                 found = merges(letters.replace(" ", "Ġ"))
                 out[word] = b"".join([ids[t.id] for t in (found + merges(mark) if mark else found)])
             else:
@@ -76,10 +82,12 @@ class Encoder:
         whole = {t for t in texts if t.endswith(" ") or any(s in t for s in _ODD_SPACE)}
         pieces = [[] if t in whole else _PIECES.findall(t) for t in texts]
         used = set(chain.from_iterable(pieces))
-        new = [*(used - self._seen.keys() - {"\n"})]
-        if len(self._seen) + len(new) > _REMEMBERED:  # words that come again are worth keeping
-            self._seen = {w: self._seen[w] for w in (used & self._seen.keys()) | {"\n"}}
-        self._seen.update(self._encode_new(new))
+        if len(self._seen) > _REMEMBERED:
+            self._older, self._seen = self._seen, {"\n": self._seen["\n"]}
+        new = used - self._seen.keys()
+        again = new & self._older.keys()
+        self._seen.update((word, self._older[word]) for word in again)
+        self._seen.update(self._encode_new([*(new - again)]))
         rest = dict(zip(whole, self._encode([*whole])))
         return [rest[t] if t in rest else b"".join(map(self._seen.__getitem__, p)) for t, p in zip(texts, pieces)]
 
