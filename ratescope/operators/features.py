@@ -29,8 +29,15 @@ def group_totals(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
 
 
 def attach_group_total(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Each row with the sum of ``value`` over all rows sharing its ``key``."""
-    return df.join(group_totals(df, key, value, name), on=key, how="left")
+    """Each row with the sum of ``value`` over all rows sharing its ``key``.
+
+    Adaptive execution splits a hot key only where both sides of a join come straight from a
+    shuffle. The totals are already dealt out by ``key`` and would be joined as they are, so the
+    join also compares a hash of the key, which has both sides dealt out anew.
+    """
+    hashed = f"{name}_key_hash"
+    totals = group_totals(df, key, value, name).withColumn(hashed, F.xxhash64(key))
+    return df.withColumn(hashed, F.xxhash64(key)).join(totals, on=[key, hashed], how="left").drop(hashed)
 
 
 def row_features(clean: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratescope import jobs
 from ratescope.operators import cities, distribution, features, rates
@@ -79,6 +80,38 @@ def test_employer_volume_is_a_join_not_a_window(spark, sf0001):
     assert "Join" in plan
 
 
+def test_hot_employer_is_split_where_totals_are_not_broadcast(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        other = F.concat(F.lit("E"), (F.col("id") % 5000).cast("string"))
+        lines = spark.range(0, 40_000, 1, 8).select(
+            "id", F.when(F.col("id") % 2 == 0, "HOT").otherwise(other).alias("employer"), F.lit(2).alias("n")
+        )
+        joined = features.attach_group_total(lines, "employer", "n", "total")
+        rows = joined.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(joined)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert joined.columns == ["employer", "id", "n", "total"]
+    assert len(rows) == 40_000
+    assert {r["total"] for r in rows if r["employer"] == "HOT"} == {40_000}
+
+
+def test_reports_that_need_no_employer_volume_skip_its_join(spark, sf0001):
+    assert "Join" not in _plan(jobs.approval_by_state(spark, sf0001))
+
+
 def test_city_rollup_is_hash_aggregated(spark, sf0001):
     """Only the removal of re-landed copies (keyed by row_id) may sort; the roll-up hashes."""
     plan = _plan(cities.city_outcomes(jobs.build_features(spark, sf0001)))
