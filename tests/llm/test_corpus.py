@@ -18,6 +18,24 @@ def test_encoder_equals_the_library():
     assert one.encode(texts) == want and one.encode(texts[::-1]) == want[::-1]
 
 
+def test_encoder_equals_the_library_for_every_plain_letter():
+    from tokenizers import Tokenizer
+
+    file = tokens.vocabulary_file()
+    letters = [c for c in map(chr, range(0x41, 0x500)) if c.isprintable()]
+    texts = [f"b{c}b, q{c} {c}! {c}'s" for c in letters]  # made-up words
+    expected = [e.ids for e in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.Encoder(file).encode(texts)] == expected
+
+
+def test_encoder_forgets_words_without_changing_ids(monkeypatch):
+    texts = [" ".join(f"w{k}x{n} ab{chr(97 + n)}" for n in range(20)) for k in (1, 2, 1, 3, 1)]  # made-up words
+    whole = tokens.Encoder(tokens.vocabulary_file()).encode(texts)
+    monkeypatch.setattr(tokens, "_REMEMBERED", 5)
+    forgetful = tokens.Encoder(tokens.vocabulary_file())
+    assert [forgetful.encode([text])[0] for text in texts] == whole
+
+
 def test_coded_values_round_trip():
     pick = np.random.default_rng(1)
     for n in (0, 1, 3, 4, 5, 1000):
