@@ -1,9 +1,9 @@
 """Benchmark items in training texts, copied or edited.
 
-Seeds are runs of three words of the items. Common ones say nothing, so each item keeps only its rarer half, by the
-number of documents that hold them; a leaked item's own words are then rare whatever the number of leaks. Where a
-document has a seed, Smith-Waterman alignment (1981) of the item with the text around it tells how much of the
-item the text holds, words changed, added or left out included.
+Seeds are all runs of three words of the items, common ones too: an edit may have spared just those. Where a document
+has a seed and enough of the item's words around it, Smith-Waterman alignment (1981) of the item with the text there
+tells how much of the item the text holds, words changed, added or left out included. A copy without three words in a
+row as in the item isn't found.
 
 Items are sought in every document, in blocks of a documented size, so that what each task is given stays bounded.
 Their words are compared in lower case without punctuation.
@@ -59,13 +59,6 @@ class Items:
         order = at[np.argsort(keys[at], kind="stable")]
         self.seeds, self.item, self.place = keys[order], words.owner()[order], order - words.first[words.owner()[order]]
 
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """documents: how many documents hold a seed. Keeps the seeds no commoner than their item's middle one."""
-        n = np.array([documents.get(s, 0) for s in self.seeds.view(np.int64).tolist()])
-        middle = pd.Series(n).groupby(self.item).transform("median").to_numpy() if len(n) else n
-        rare = n <= middle
-        self.seeds, self.item, self.place = self.seeds[rare], self.item[rare], self.place[rare]
-
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The words at which a seed begins, and its first row among the seeds."""
         if not len(self.seeds):
@@ -75,14 +68,15 @@ class Items:
         at = np.flatnonzero((self.seeds[row] == keys) & whole)
         return at, row[at]
 
-    def search(self, words: Words) -> Iterator[tuple[int, int, float, int, int]]:
-        """(text, item, score, first word, end) of the best alignment of each item with each text that has a seed of it."""
+    def search(self, words: Words, least: float) -> Iterator[tuple[int, int, float, int, int]]:
+        """(text, item, score, first word, end) of the best alignment of each item with each text that holds at least
+        ``least`` of it."""
         starts, at, row = defaultdict(set), *self.hits(words)
-        owner = np.searchsorted(words.first, at, "right") - 1
-        after = np.searchsorted(self.seeds, self.seeds[row], "right")  # items may share a seed
-        for text, place, first, end in zip(owner.tolist(), at.tolist(), row.tolist(), after.tolist()):
-            for r in range(first, end):
-                starts[text, int(self.item[r])].add(place - int(self.place[r]))
+        shared = np.searchsorted(self.seeds, self.seeds[row], "right") - row  # items may share a seed
+        rows = np.repeat(row, shared) + np.arange(shared.sum()) - np.repeat(np.cumsum(shared) - shared, shared)
+        owner = np.repeat(np.searchsorted(words.first, at, "right") - 1, shared)
+        for text, item, start in zip(owner.tolist(), self.item[rows].tolist(), (np.repeat(at, shared) - self.place[rows]).tolist()):
+            starts[text, item].add(start)
         for (text, item), found in starts.items():
             low, high, sought = int(words.first[text]), int(words.first[text + 1]), self.words[item]
             room, best, searched = len(sought) // 2 + 2, (0.0, 0, 0), -1
@@ -91,35 +85,23 @@ class Items:
                     continue
                 searched = start + room // 2  # seeds of one copy, shifted by added or missing words
                 a, b = max(low, start - room), min(high, start + len(sought) + 2 * room)
+                if np.isin(sought, words.hashes[a:b]).mean() < least:  # no alignment scores higher than this share
+                    continue
                 score, end = align(sought, words.hashes[a:b])
                 if score > best[0]:
                     back = align(sought[::-1], words.hashes[a : a + end][::-1])[1]
                     best = (score, a + end - back - low, a + end - low)
-            yield text, item, *best
-
-
-def _seed_counts(docs: DataFrame, items: Items) -> dict[int, int]:
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text"):
-            words = _words(frame["text"].tolist())
-            at, row = items.hits(words)
-            pairs = np.unique(np.column_stack((np.searchsorted(words.first, at, "right"), row)), axis=0)
-            seed, n = np.unique(items.seeds[pairs[:, 1]], return_counts=True)
-            yield pd.DataFrame({"seed": seed.view(np.int64), "n": n})
-
-    counts = docs.select("text").mapInPandas(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r["seed"]: r["n"] for r in counts.collect()}  # no more rows than the block has seeds
+            if best[0] >= least:
+                yield text, item, *best
 
 
-def item_blocks(docs: DataFrame, benchmark: DataFrame, block: int = 20_000) -> Iterator[Items]:
-    """The benchmark in blocks of about ``block`` items, with the seeds that are rare in the documents."""
+def item_blocks(benchmark: DataFrame, block: int = 20_000) -> Iterator[Items]:
+    """The benchmark in blocks of about ``block`` items."""
     known = benchmark.filter("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     blocks = -(-known.count() // block)
     for k in range(blocks):
         part = known.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toPandas()
-        items = Items(part["item_id"].tolist(), part["text"].tolist())
-        items.keep_rare(_seed_counts(docs, items))
-        yield items
+        yield Items(part["item_id"].tolist(), part["text"].tolist())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.5, block: int = 20_000) -> DataFrame:
@@ -132,14 +114,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, least: float =
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in slices(frames, "text"):
                 ids = frame["doc_id"].tolist()
-                found = items.search(_words(frame["text"].tolist()))
-                rows = [(ids[text], items.ids[item], *rest) for text, item, *rest in found if rest[0] >= least]
+                found = items.search(_words(frame["text"].tolist()), least)
+                rows = [(ids[text], items.ids[item], *rest) for text, item, *rest in found]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "end_word"])
 
         return docs.select("doc_id", "text").mapInPandas(run, FOUND)
 
     none = docs.sparkSession.createDataFrame([], FOUND)
-    return reduce(DataFrame.unionByName, map(search, item_blocks(docs, benchmark, block)), none)
+    return reduce(DataFrame.unionByName, map(search, item_blocks(benchmark, block)), none)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.5) -> DataFrame:
@@ -152,13 +134,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, least: float = 0
             frame = pd.DataFrame({"text": texts, "row": np.arange(len(texts))})
             for part in slices(iter([frame]), "text"):
                 rows = part["row"].to_numpy()
-                out[[rows[text] for text, _, score, *_ in items.search(_words(part["text"].tolist())) if score >= least]] = True
+                out[[rows[text] for text, *_ in items.search(_words(part["text"].tolist()), least)]] = True
             return pd.Series(out)
 
         return holds
 
     clean = docs
-    for items in item_blocks(docs, benchmark):
+    for items in item_blocks(benchmark):
         clean = clean.filter(~holder(items)("text"))
     return clean
 

@@ -117,6 +117,19 @@ def test_edited_benchmark_items_are_found(spark, edit):
     assert {r["doc_id"] for r in contamination.drop_contaminated(docs, benchmark).collect()} == set(range(5, 15))
 
 
+@pytest.mark.parametrize("every", [4, 5])
+@pytest.mark.parametrize("others", ["none", "a whole copy", "many edited copies"])
+def test_heavily_edited_items_are_found_whatever_other_documents_hold(spark, every, others):
+    item = made_up_text(1000, 40)
+    edited = " ".join(x if k % every else "other" for k, x in enumerate(item.split()))
+    leaks = [edited] * (12 if others == "many edited copies" else 1) + [item] * (others != "none")
+    rows = [(k, f"{made_up_text(k, 90)} {leak} {made_up_text(-k - 1, 50)}") for k, leak in enumerate([*leaks, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in contamination.find_contamination(docs, benchmark).collect()) == list(range(len(leaks)))
+    assert [r["doc_id"] for r in contamination.drop_contaminated(docs, benchmark).collect()] == [len(leaks)]
+
+
 def test_decontamination_of_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, made_up_text(3))], "item_id long, text string")
     assert [r["doc_id"] for r in contamination.find_contamination(odd_docs, benchmark).collect()] == [9]
