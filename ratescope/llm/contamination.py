@@ -79,7 +79,7 @@ class Items:
             starts[text, item].add(start)
         for (text, item), found in starts.items():
             low, high, sought = int(words.first[text]), int(words.first[text + 1]), self.words[item]
-            room, best, searched = len(sought) // 2 + 2, (0.0, 0, 0), -1
+            room, best, searched = len(sought) // 2 + 2, (0.0, 0, 0), -np.inf
             for start in sorted(found):
                 if start <= searched:
                     continue

@@ -130,6 +130,13 @@ def test_heavily_edited_items_are_found_whatever_other_documents_hold(spark, eve
     assert [r["doc_id"] for r in contamination.drop_contaminated(docs, benchmark).collect()] == [len(leaks)]
 
 
+def test_a_lone_text_that_lacks_the_first_word_of_an_item_holds_it(spark):
+    item = made_up_text(1000, 40)
+    docs = spark.createDataFrame([(1, item.split(" ", 1)[1])], "doc_id long, text string")
+    found = contamination.find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r["first_word"], r["end_word"]) for r in found] == [(0, 39)]
+
+
 def test_decontamination_of_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, made_up_text(3))], "item_id long, text string")
     assert [r["doc_id"] for r in contamination.find_contamination(odd_docs, benchmark).collect()] == [9]
