@@ -6,9 +6,11 @@ Pandey and Kingsford, 2019). Texts that differ by few edits agree on some of the
 runs in another order don't. A banded alignment of the runs then decides: copies are texts that share at
 least 0.8 of their runs, in order.
 
-Large groups: exact copies are merged first, by a hash of their words. Documents that agree on a sketch are not
-compared with each other but with the smallest id among them. Those that aren't its copies go on under a finer
-sketch until none is left, so there is no limit on a group's size and no step that grows with its square.
+Large groups: exact copies are merged first, by a hash of their words. Documents that agree on a sketch are first
+compared with the smallest id among them, which links most of a group. What is then still in different classes is
+compared with each other, unless their distances from that first document differ by more than copies are apart: one
+minus the share of runs in common is a metric. No pair is left out for the size of its group, so unlike texts that
+agree on a sketch, such as many forms filled into one long template, cost up to the square of their number.
 
 Defined results: words are compared in lower case without punctuation; texts without words are copies of each other;
 texts of fewer than five words are copies only if their words are equal; an empty table gives an empty result. Other
@@ -58,8 +60,8 @@ def sketch(runs: np.ndarray) -> list[int]:
     return out
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Runs that an alignment pairs in order, as a share of all runs of both texts.
+def compare(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
+    """Runs that both texts have, and those that an alignment pairs in order, as shares of all runs of both texts.
 
     Texts that are alike enough have at most a fifth of their runs without a partner, so partners lie at most that
     far apart; the alignment is a longest increasing chain within this band.
@@ -67,7 +69,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     shared, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     total = len(a) + len(b)
     if not total or len(shared) < ALIKE * (total - len(shared)):
-        return len(shared) / (total - len(shared)) if total else 1.0
+        return (len(shared) / (total - len(shared)) if total else 1.0,) * 2
     near = np.abs(i - j) <= (1 - ALIKE) * total
     order = np.argsort(i[near])
     j = j[near][order]
@@ -79,7 +81,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
             at = bisect_left(tails, x)
             tails[at : at + 1] = [x]
         chain = len(tails)
-    return chain / (total - chain)
+    return len(shared) / (total - len(shared)), chain / (total - chain)
+
+
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """The share of runs that two texts have in the same order."""
+    return compare(a, b)[1]
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -92,53 +99,53 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """leader, doc_id and alike of every pair."""
+    """leader, doc_id, alike and distance (share of runs not in common) of every pair."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(slices(frames, "a"), "b"):
             names = pd.unique(pd.concat([frame["a"], frame["b"]]))  # a leader meets many documents
             runs = dict(zip(names, labelled_runs(names.tolist())[1]))
-            alike = [likeness(runs[a], runs[b]) >= ALIKE for a, b in zip(frame["a"], frame["b"])]
-            yield frame[["leader", "doc_id"]].assign(alike=alike)
+            shares = np.array([compare(runs[a], runs[b]) for a, b in zip(frame["a"], frame["b"])]).reshape(-1, 2)
+            yield frame[["leader", "doc_id"]].assign(alike=shares[:, 1] >= ALIKE, distance=1 - shares[:, 0])
 
     a = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("a"))
     b = texts.select("doc_id", F.col("text").alias("b"))
-    return pairs.join(b, "doc_id").join(a, "leader").mapInPandas(run, "leader long, doc_id long, alike boolean")
+    return pairs.join(b, "doc_id").join(a, "leader").mapInPandas(run, "leader long, doc_id long, alike boolean, distance double")
 
 
 def similar_pairs(docs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """leader and doc_id of documents that are alike; sketched: one row for each different text."""
-    spark = docs.sparkSession
+    """leader and doc_id of documents that are alike, enough of them to link all that are; sketched: one row for each
+    different text."""
     # Texts that are alike differ in length by less than a quarter: each stands in its own class and the next.
     size = F.floor(F.log("n") / F.log(F.lit(1 / ALIKE)))
-    entries = sketched.filter("n > 0").select("doc_id", "sketches", size.alias("size"), F.posexplode("sketches").alias("band", "value"))
-    entries = entries.withColumn("value", F.explode(F.array(F.xxhash64("value", "size"), F.xxhash64("value", F.col("size") + 1))))
-    entries, texts, found, depth = entries.drop("size"), None, [], 0
-    while True:
-        leaders = entries.groupBy("band", "value").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-        entries = stage(entries.join(leaders.drop("n"), ["band", "value"]), "copies-entries")
-        pairs = entries.filter("leader < doc_id").select("leader", "doc_id").distinct()
-        if pairs.isEmpty():
-            break
-        if texts is None:
-            named = pairs.select(F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct()
-            texts = stage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(named, "doc_id"), "copies-texts")
-        judged = stage(_alike(pairs, texts), "copies-judged")
-        found.append(judged.filter("alike").select("leader", "doc_id"))
-        # What is no copy of its leader goes on, told apart by one more sketch.
-        depth += 1
-        finer = F.element_at("sketches", (F.col("band") + depth) % SKETCHES + 1)
-        entries = entries.join(judged.filter("NOT alike"), ["leader", "doc_id"]).select(
-            "doc_id", "sketches", "band", F.xxhash64("value", "leader", finer).alias("value")
-        )
-    empty = spark.createDataFrame([], "leader long, doc_id long")
-    return stage(_union(found, empty).distinct(), "copies-pairs")
-
-
-def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    for frame in frames:
-        empty = empty.unionByName(frame)
-    return empty
+    entries = sketched.filter("n > 0").select("doc_id", size.alias("size"), F.posexplode("sketches").alias("band", "value"))
+    entries = entries.select("doc_id", F.explode(F.array(F.xxhash64("band", "value", "size"), F.xxhash64("band", "value", F.col("size") + 1))).alias("bucket"))
+    leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    entries = stage(entries.join(leaders.drop("n"), "bucket"), "copies-entries")
+    named = entries.select("doc_id").distinct()
+    texts = stage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(named, "doc_id"), "copies-texts")
+    judged = stage(_alike(entries.filter("leader < doc_id").select("leader", "doc_id").distinct(), texts), "copies-judged")
+    found = judged.filter("alike").select("leader", "doc_id")
+    rest = _open_pairs(entries, judged, connected_classes(found))
+    return found.unionByName(stage(_alike(rest, texts), "copies-rest").filter("alike").select("leader", "doc_id"))
+
+
+def _open_pairs(entries: DataFrame, judged: DataFrame, classes: DataFrame) -> DataFrame:
+    """leader and doc_id of the pairs in a bucket that are in different classes and may yet be alike."""
+    of = lambda name: classes.select(F.col("doc_id").alias(name), F.col("class_id").alias(f"{name}_class"))
+    # Documents of their leader's class are the most, so they are only met by others, not by each other.
+    members = (
+        entries.filter("leader < doc_id").join(judged.drop("alike"), ["leader", "doc_id"])
+        .join(of("doc_id"), "doc_id", "left").join(of("leader"), "leader", "left")
+        .select("bucket", "doc_id", "distance", F.coalesce("doc_id_class", "doc_id").alias("class"), F.coalesce("leader_class", "leader").alias("main"))
+    )
+    members = stage(members, "copies-members")
+    a = members.filter("class <> main").select("bucket", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "distance", "class")))
+    near = F.abs(F.col("distance") - F.col("a_distance")) <= 1 - ALIKE + 1e-9
+    once = (F.col("class") == F.col("main")) | (F.col("a_doc_id") < F.col("doc_id"))
+    met = a.join(members, (a["bucket"] == members["bucket"]) & (F.col("class") != F.col("a_class")) & near & once)
+    pairs = met.select(F.least("a_doc_id", "doc_id").alias("leader"), F.greatest("a_doc_id", "doc_id").alias("doc_id")).distinct()
+    return pairs.join(judged, ["leader", "doc_id"], "left_anti")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:

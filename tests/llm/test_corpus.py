@@ -99,6 +99,24 @@ def test_near_copies_are_found_and_others_left_alone(spark, odd_docs, no_docs):
     assert near_copies.copy_classes(no_docs).count() == 0
 
 
+def test_near_copies_in_a_template_equal_brute_force(spark):
+    # Made-up forms: one long template, filled in differently, each with a copy that is just alike enough.
+    template, texts = made_up_text(5, 150), []
+    for k in range(150):
+        fill = made_up_text(k + 50, 45).split()
+        texts += [f"{template} {' '.join(fill)}", f"{template} {' '.join(fill[:28])} {made_up_text(-k - 1, 17)}"]
+    runs, n = near_copies.labelled_runs(texts)[1], len(texts)
+    want = list(range(n))
+    for a in range(n):
+        for b in range(a + 1, n):
+            if want[a] != want[b] and near_copies.likeness(runs[a], runs[b]) >= near_copies.ALIKE:
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    assert len(set(want)) == n // 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_copies.copy_classes(docs).collect()} == dict(enumerate(want))
+
+
 def test_likeness_minds_the_order():
     runs = np.arange(100, dtype=np.uint64)
     assert near_copies.likeness(runs, runs) == 1
