@@ -1,9 +1,15 @@
 """Texts of common licences and of the notices that stand for them.
 
-TEXTS: licence texts without their title and copyright lines. NOTICES: one-line statements that put a work
-under a licence. Ids are those of the SPDX licence list.
+TEXTS: short licence texts without their title and copyright lines. The long ones are the files of full_licences,
+named by licence, as they were published. NOTICES: one-line statements that put a work under a licence. Ids are those of
+the SPDX licence list; a GNU licence's text doesn't say whether later versions may be chosen, so it counts as "only".
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
     "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
@@ -39,7 +45,7 @@ _BSD_END = (
     "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
 
-#: (id, title, text)
+#: (id, usual title, text)
 TEXTS = (
     (
         "MIT",
@@ -80,6 +86,50 @@ TEXTS = (
     ),
 )
 
+#: Further titles in use.
+TITLES = {
+    "MIT": ("The MIT License (MIT)", "MIT License (MIT)", "MIT", "The MIT License (Expat)", "Expat License"),
+    "ISC": ("ISC License (ISC)", "The ISC License (ISC)", "ISC"),
+    "0BSD": ("Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License (0BSD)", "Free Public License 1.0.0"),
+    "BSD-2-Clause": ("The 2-Clause BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License', "BSD License"),
+    "BSD-3-Clause": (
+        "The 3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License",
+        'BSD 3-Clause "New" or "Revised" License', "BSD License",
+    ),
+    "Zlib": ("The zlib/libpng License", "zlib/libpng License", "zlib"),
+}
+
+_FSF_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+_FSF_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+
+
+def _forms(text: str) -> set[str]:
+    """The forms in which a full licence text is passed on: with each address that its publisher has had, with and without
+    its first line, the advice on how to apply it, and the copyright line to fill in there."""
+    forms = {text, *(re.sub(_FSF_ADDRESS, address, text) for address in _FSF_ADDRESSES)}
+    forms |= {re.sub(r"(?m)^[ \t]*Copyright [\[{<]yyyy.*$", "", form) for form in forms}
+    forms |= {form[: end.end()] for form in forms if (end := re.search("END OF TERMS AND CONDITIONS", form))}
+    forms |= {form.removesuffix("END OF TERMS AND CONDITIONS") for form in forms}
+    return forms | {form.strip().partition("\n")[2] for form in forms}
+
+
+def licence_entries() -> list[tuple[str, str]]:
+    """(id, text) of every known licence text, in each of its usual forms."""
+    short = [
+        (name, f"{head}{text}")
+        for name, title, text in TEXTS
+        for head in ("", *(f"{t}\n" for t in (title, f"The {title}", *TITLES[name])))
+    ]
+    full = sorted((f for f in files("ratescope.llm").joinpath("full_licences").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return short + [(f.name.removesuffix(".txt"), form) for f in full for form in sorted(_forms(f.read_text("utf-8")))]
+
+
 #: (id, statement)
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),

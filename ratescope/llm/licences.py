@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratescope.llm.licence_texts import NOTICES, SPELLINGS, TEXTS
+from ratescope.llm.licence_texts import NOTICES, SPELLINGS, licence_entries
 
 #: A line that says who holds the rights. The word alone may as well start a line of the licence.
 _COPYRIGHT_LINE = (
@@ -40,8 +40,7 @@ def _digest(canonical: Column) -> Column:
 
 def known_licences(spark: SparkSession, entries: list[tuple[str, str]] | None = None) -> DataFrame:
     """digest and licence of every catalogue entry; ``entries`` adds (licence, text) pairs of the caller's own."""
-    texts = [(i, t) for i, title, text in TEXTS for t in (text, f"{title}\n{text}", f"The {title}\n{text}")]
-    known = spark.createDataFrame([*texts, *NOTICES, *(entries or [])], "licence string, text string")
+    known = spark.createDataFrame([*licence_entries(), *NOTICES, *(entries or [])], "licence string, text string")
     return known.groupBy(_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("licence").alias("licence"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -106,6 +107,23 @@ def test_licence_texts_match_whatever_their_form(spark, odd_docs, no_docs):
     assert licences.scan_licences(no_docs, known).count() == 0
 
 
+def test_full_licence_texts_match_in_their_usual_forms(spark):
+    full = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("ratescope.llm").joinpath("full_licences").iterdir()}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= full.keys()
+    apache, gpl = full["Apache-2.0"], full["GPL-2.0-only"]
+    rows = [
+        *((name, text.upper()) for name, text in full.items()),
+        ("Apache-2.0", apache.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2021 Some One")),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+        ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2021 Some One\n\n{TEXTS[0][2]}"),
+        (None, gpl[:9000]),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.scan_licences(docs, licences.known_licences(spark)).collect()}
+    assert got == {k: name for k, (name, _) in enumerate(rows)}
+
+
 def test_main_text_leaves_out_what_is_no_article(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/a>Home</a></nav><div class="cookie-notice">We use
     them</div><article><h1>A &amp; B</h1><p>First <b>bold</b>   line<br>goes on &lt;here&gt;<p>Second &eacute;<script>x("</p>")</script></article>
