@@ -2,8 +2,8 @@
 
 A page is read as a row of text blocks without nesting. Whether a block belongs to the article shows in its
 own word count and link density, in those of its neighbours (Kohlschütter, Fankhauser and Nejdl, 2010), and in
-whether it stands in a part of the page that by name is no article, such as a menu. A decision tree trained on
-the small labelled table below weighs these.
+whether it stands in a part of the page that by name is no article, such as a menu. What encloses the main element or the
+page's first article is no such part, whatever its name. A decision tree trained on the small labelled table below weighs these.
 
 Defined results: a null or empty page, and one without an article, has an empty text; markup that is cut off ends
 with the page; equal rows get equal texts; an empty table gives an empty result. Other columns are kept out.
@@ -37,12 +37,33 @@ _INLINE = frozenset(
 #: Elements without an end tag of their own, or whose end tag authors leave out.
 _OPEN = frozenset("p li dt dd tr td th thead tbody option hr img br input meta link col source area base embed param".split())
 _NO_ARTICLE = frozenset("nav header footer aside form menu dialog".split())
-_ROLE = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header"
-    r"|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
-    r"|\bhidden\b|display\s*:\s*none",
-    re.IGNORECASE,
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s\"']+)))?")
+#: Names of parts that are no article. A class, id or role counts as a whole: "has-sidebar" is the page around one.
+_NAME = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|hidden|menu|nav\w*|newsletter|notices?|popup|promo\w*"
+    r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget"
 )
+#: Words that such names are joined with and that don't change what they say.
+_JOINED = frozenset(
+    "area articles bar block bottom box buttons container desktop form global icons inner left links list main media mobile page policy"
+    " posts primary right secondary section signup site slot text top unit visually widgets wrap wrapper".split()
+)
+_UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+
+
+def _no_article(attributes: str) -> bool:
+    """Whether an element is hidden or by name no article."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "style" and _UNSEEN.search(value):
+            return True
+        if name in ("class", "id", "role"):
+            for token in value.lower().split():
+                other = [w for w in re.split(r"[^a-z]+", token) if w and w not in _JOINED]
+                if other and all(map(_NAME.fullmatch, other)):
+                    return True
+    return False
+
 
 FEATURES = ("apart", "words", "links", "words_before", "links_before", "words_after", "links_after")
 #: Labelled blocks made up for training: FEATURES, then 1 for article text. apart: in a part that is no article by
@@ -89,6 +110,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
     """(text, words, share of the words in links, 1 if in a part that is no article) of each block, in page order."""
     blocks, text, linked, in_link, last = [], [], 0, False, 0
     parts: list[tuple[str, bool]] = []  # open elements, and whether each is or lies in no article
+    article_seen = False  # later ones may be comments or teasers
 
     def add(piece: str) -> None:
         nonlocal linked
@@ -119,8 +141,10 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
         if tag in _OPEN:
             continue
         if not token["end"]:
-            apart = bool(parts) and parts[-1][1]
-            parts.append((tag, apart or tag in _NO_ARTICLE or tag not in ("html", "body") and bool(_ROLE.search(token["attributes"]))))
+            named = tag in _NO_ARTICLE or tag not in ("html", "body") and _no_article(token["attributes"])
+            encloses = tag == "main" or tag == "article" and not article_seen
+            article_seen |= encloses and not named
+            parts.append((tag, named or not encloses and bool(parts) and parts[-1][1]))
         elif any(tag == open_tag for open_tag, _ in parts):
             while parts.pop()[0] != tag:
                 pass

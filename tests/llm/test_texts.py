@@ -124,6 +124,23 @@ def test_full_licence_texts_match_in_their_usual_forms(spark):
     assert got == {k: name for k, (name, _) in enumerate(rows)}
 
 
+@pytest.mark.parametrize(
+    "wrapper", ['div class="content overflow-hidden"', 'div style="overflow:hidden"', 'div class="site has-sidebar"', "div data-x=hidden", "div class=post id='no-comments'"]
+)
+def test_wrappers_with_telling_words_keep_their_article(wrapper):
+    body = "<h1>Title of it</h1><p>The first line of the article goes here.</p>"
+    page = f'<{wrapper}>{body}<div class="widget site-footer">Made by us</div><div hidden>Not shown</div></div>'
+    assert html_text.main_text(page) == "Title of it\nThe first line of the article goes here."
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class=sidebar", 'div style="display: none"'])
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_no_wrapper_hides_the_article_element(wrapper, element):
+    comment = "<div id=comments><article><p>Nice words from a reader</p></article></div>"
+    page = f"<{wrapper}><p>Sign in here</p><{element}><article><p>The first line of the article.</p></article>{comment}</{element}></{wrapper.split()[0]}>"
+    assert html_text.main_text(page) == "The first line of the article."
+
+
 def test_main_text_leaves_out_what_is_no_article(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/a>Home</a></nav><div class="cookie-notice">We use
     them</div><article><h1>A &amp; B</h1><p>First <b>bold</b>   line<br>goes on &lt;here&gt;<p>Second &eacute;<script>x("</p>")</script></article>
