@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 RESULT = "lang_pred string, score double, accepted boolean"
 _BETWEEN_WORDS = re.compile(r"[\W\d_]+")
-_PIECE = 1000  # bytes of a text that are compressed at a time
+_PIECE = 2000  # bytes of a text that are compressed at a time
 _LEVEL = 5
 
 
@@ -29,7 +29,7 @@ def letters(text: str) -> str:
     return _BETWEEN_WORDS.sub(" ", text.lower()).strip()
 
 
-def language_samples(labelled: DataFrame, samples: int = 2048, chars: int = 50, places: int = 4) -> dict[str, bytes]:
+def language_samples(labelled: DataFrame, samples: int = 320, chars: int = 50, places: int = 4) -> dict[str, bytes]:
     """A dictionary of at most ``samples`` pieces of ``chars`` characters for each value of ``lang``.
 
     Every document with a text and a language offers pieces from ``places`` places that its text's hash picks. Each piece falls

@@ -92,6 +92,16 @@ class Encoder:
         return [rest[t] if t in rest else b"".join(map(self._seen.__getitem__, p)) for t, p in zip(texts, pieces)]
 
 
+def byte_values(file: str) -> list[bytes]:
+    """The bytes that each id stands for; a special token's are its name's."""
+    from tokenizers import Tokenizer
+
+    known, byte = Tokenizer.from_file(file), {chr(byte): byte for byte in _VISIBLE} | {chr(level): byte for byte, level in _LEVEL.items()}
+    special = known.get_added_tokens_decoder()
+    tokens = [known.id_to_token(k) for k in range(known.get_vocab_size())]
+    return [t.encode() if k in special else bytes(byte[c] for c in t) for k, t in enumerate(tokens)]
+
+
 def id_type(file: str) -> str:
     """The narrowest type that holds the vocabulary's ids."""
     from tokenizers import Tokenizer
