@@ -4,8 +4,8 @@ A text encoded with two vocabularies falls into groups: the shortest stretches a
 Two tokens are linked if they share a group. A pair of ids that is linked in many documents is a good guess when a model's
 embeddings or outputs are carried over from one vocabulary to the other.
 
-Tokens and groups are rows and columns of sparse 0/1 matrices. Their products give the tokens that overlap and those that share
-a group, for all texts of a batch at once.
+Tokens, groups, words and texts are rows and columns of sparse matrices. Their products give the tokens that overlap, those that
+share a group, and each text's id pairs, for all texts of a batch at once.
 
 Counts of id pairs are needed for every document. The most frequent pairs, up to a fixed number, are sent to all tasks; rarer
 ones, which few documents have, are joined.
@@ -18,6 +18,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratescope.llm.staging import stage
-from ratescope.llm.tokens import byte_values, encoder, vocabulary_file
+from ratescope.llm.tokens import byte_values, encoder, split_words, vocabulary_file
 from ratescope.llm.words import slices
 
 PIECES = "piece_bpe_32k.model"
@@ -36,7 +37,7 @@ _COUNTED = 2_000_000  # distinct pairs after which a task hands on its counts
 
 @dataclass
 class Sparse:
-    """A 0/1 matrix by rows: the columns of row r are columns[starts[r]:starts[r + 1]]."""
+    """A matrix of counts by rows, a column standing as often as it counts: the columns of row r are columns[starts[r]:starts[r + 1]]."""
 
     starts: np.ndarray
     columns: np.ndarray
@@ -95,16 +96,16 @@ class Vocabularies:
         numbers = [str(k) for k in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self.names = np.array([[(mark + n).encode() for n in numbers] for mark in ("", ";", ",", "|")], object)
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of each text with a space before it; none if either encoding loses bytes, or if the text is empty."""
-        a = [np.frombuffer(x, "<u4") for x in self._a.encode([" " + t for t in texts])]
-        b = [np.array(x, np.int64) for x in self._b.encode(texts, num_threads=1)]
-        none = np.zeros(0, np.int64)
-        for k, text in enumerate(texts):
-            content = b" " + text.encode("utf-8", "replace")
-            if not text or b"".join(self.a_bytes[a[k]].tolist()) != content or b"".join(self.b_bytes[b[k]].tolist()) != content:
-                a[k] = b[k] = none
-        return a, b
+    def encode(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Ids of each word, and whether they give back its bytes. A word begins with a space, or follows a line feed or is one."""
+        a = [np.frombuffer(x, "<u4") for x in self._a.encode(words)]
+        # The second vocabulary puts a space before each text. A line feed is a token of its own, so what follows it has none.
+        found = self._b.encode([w[1:] if w[0] == " " else "\n" + w for w in words], num_threads=1)
+        b = [np.array(ids if w[0] == " " else ids[2:], np.int64) for w, ids in zip(words, found)]
+        whole = [
+            b"".join(self.a_bytes[x].tolist()) == b"".join(self.b_bytes[y].tolist()) == w.encode("utf-8", "replace") for x, y, w in zip(a, b, words)
+        ]
+        return a, b, np.array(whole, bool)
 
 
 @lru_cache(maxsize=1)
@@ -116,37 +117,55 @@ def _vocabularies(folder: str) -> Vocabularies:
 LINKS = "row long, n_a long, n_b long, n_groups long, n_links long, n_overlaps long, groups_sha256 string, pairs binary, times binary"
 
 
-def link_texts(texts: list[str], known: Vocabularies) -> pd.DataFrame:
-    """The columns of LINKS but the first. pairs: the text's distinct linked id pairs in order, as unsigned 32-bit numbers; times: how
-    often each is linked."""
-    a_ids, b_ids = known.encode(texts)
+def link_words(words: list[str], known: Vocabularies) -> tuple[pd.DataFrame, Sparse]:
+    """For each word its numbers of tokens, groups, links and overlaps, its groups as text, and whether both vocabularies can write it;
+    then the words' linked id pairs. No token or group reaches from one word into the next."""
+    a_ids, b_ids, whole = known.encode(words)
     n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (a_ids, b_ids))
-    a, b = (np.concatenate(ids).astype(np.int64) if len(ids) else np.zeros(0, np.int64) for ids in (a_ids, b_ids))
+    n_a, n_b = n_a * whole, n_b * whole
+    a, b = (np.concatenate([np.zeros(0, np.int64), *[x for x, good in zip(ids, whole) if good]]).astype(np.int64) for ids in (a_ids, b_ids))
     a_ends, b_ends = np.cumsum(known.a_lengths[a]), np.cumsum(known.b_lengths[b])
     a_group, b_group = groups(a_ends, b_ends)
-    text_of = np.repeat(np.arange(len(texts)), n_a)
-    per_text = lambda tokens: np.bincount(text_of[tokens], minlength=len(texts))
+    word_of = np.repeat(np.arange(len(words)), n_a)
+    per_word = lambda tokens: np.bincount(word_of[tokens], minlength=len(words))
 
     first_a, first_b = (np.r_[True, g[1:] != g[:-1]][: len(g)] for g in (a_group, b_group))
     opens = np.zeros(len(a), bool)
     opens[(np.cumsum(n_a) - n_a)[n_a > 0]] = True
-    place_a = np.arange(len(a)) + np.flatnonzero(first_b)[a_group]
-    place_b = np.arange(len(b)) + np.r_[np.flatnonzero(first_a)[1:], len(a)][b_group]
     names = np.empty(len(a) + len(b), object)
-    names[place_a] = known.names[np.where(opens, 0, np.where(first_a, 1, 2)), a]
-    names[place_b] = known.names[np.where(first_b, 3, 2), b]
+    names[np.arange(len(a)) + np.flatnonzero(first_b)[a_group]] = known.names[np.where(opens, 0, np.where(first_a, 1, 2)), a]
+    names[np.arange(len(b)) + np.r_[np.flatnonzero(first_a)[1:], len(a)][b_group]] = known.names[np.where(first_b, 3, 2), b]
     names, ends = names.tolist(), np.cumsum(n_a + n_b).tolist()
-    digests = [hashlib.sha256(b"".join(names[s:e])).hexdigest() if e > s else "" for s, e in zip([0, *ends], ends)]
 
     of_a, of_b = shared_groups(a_group, b_group)
-    linked = np.sort((text_of[of_a] << 32) + a[of_a] * _PAIR + b[of_b])
+    n_links = per_word(of_a)
+    return pd.DataFrame({
+        "n_a": n_a, "n_b": n_b, "n_groups": per_word(first_a), "n_links": n_links, "n_overlaps": per_word(overlaps(a_ends, b_ends)),
+        "groups": [b"".join(names[s:e]) for s, e in zip([0, *ends], ends)], "whole": whole,
+    }), Sparse(np.r_[0, np.cumsum(n_links)], a[of_a] * _PAIR + b[of_b])
+
+
+def link_texts(texts: list[str], known: Vocabularies) -> pd.DataFrame:
+    """The columns of LINKS but the first. pairs: the text's distinct linked id pairs in order, as unsigned 32-bit numbers; times: how
+    often each is linked."""
+    numbers: dict[str, int] = {}
+    rows = [[numbers.setdefault(w, len(numbers)) for w in split_words(" " + t)] if t else [] for t in texts]
+    words, pairs_of = link_words([*numbers], known)
+    whole, names = words["whole"].tolist(), words["groups"].tolist()
+    rows = [row if all(map(whole.__getitem__, row)) else [] for row in rows]
+    lengths = [len(row) for row in rows]
+    in_texts = Sparse(np.r_[0, np.cumsum(lengths)].astype(np.int64), np.fromiter(chain.from_iterable(rows), np.int64, sum(lengths)))
+    text_of = np.repeat(np.arange(len(texts)), lengths)
+    counts = {c: np.bincount(text_of, words[c].to_numpy()[in_texts.columns], len(texts)).astype(np.int64) for c in ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")}
+
+    of_text, pair = in_texts.product(pairs_of)
+    linked = np.sort((of_text << 32) + pair)
     new = np.flatnonzero(np.r_[True, linked[1:] != linked[:-1]][: len(linked)])
     times = np.diff(np.r_[new, len(linked)]).astype("<u4")
     cuts = np.searchsorted(linked[new], np.arange(len(texts) + 1) << 32)
     pairs = (linked[new] & 0xFFFFFFFF).astype("<u4")
-    return pd.DataFrame({
-        "n_a": n_a, "n_b": n_b, "n_groups": per_text(first_a), "n_links": per_text(of_a), "n_overlaps": per_text(overlaps(a_ends, b_ends)),
-        "groups_sha256": digests,
+    return pd.DataFrame(counts | {
+        "groups_sha256": [hashlib.sha256(b";".join(map(names.__getitem__, row))).hexdigest() if row else "" for row in rows],
         "pairs": [pairs[s:e].tobytes() for s, e in zip(cuts, cuts[1:])], "times": [times[s:e].tobytes() for s, e in zip(cuts, cuts[1:])],
     })
 

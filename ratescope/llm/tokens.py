@@ -32,6 +32,11 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def split_words(text: str) -> list[str]:
+    """Parts that can be encoded one by one: words with a space before them, and line feeds. A text with other white space is one part."""
+    return [text] if text.endswith(" ") or any(s in text for s in _ODD_SPACE) else _PIECES.findall(text)
+
+
 class Encoder:
     """ids as little-endian unsigned 32-bit integers, one bytes object per text."""
 
