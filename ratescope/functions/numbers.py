@@ -16,7 +16,7 @@ from ratescope.functions.text import _col, strip_ws
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_count(c: Column | str, default: int = 0) -> Column:
+def parse_count(c: Column | str, default: int | None = 0) -> Column:
     """Parse a released count: a decimal number truncated toward zero, anything else ``default``.
 
     ``'3.7'`` gives 3, ``'-3.7'`` gives -3, ``'1e2'`` gives 100, ``' 4 '`` gives 4, while

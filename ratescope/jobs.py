@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratescope.operators import cities, cleaning, distribution, features, quality, rates, runs
+from ratescope.operators import cities, city_names, cleaning, distribution, employers, features, quality, rates, runs
 from ratescope.sources import read_filings, read_importances, read_indicators, read_residuals, read_runs
 
 
@@ -55,6 +55,12 @@ def unmatched_cities(spark: SparkSession, root: str) -> DataFrame:
     return cities.unmatched_cities(city_outcomes(spark, root), city_attributes(spark, root))
 
 
+def city_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Likely indicator cities for filing cities that match none."""
+    attributes = city_attributes(spark, root)
+    return city_names.match_suggestions(cities.unmatched_cities(city_outcomes(spark, root), attributes), attributes)
+
+
 def wage_rate_points(spark: SparkSession, root: str) -> DataFrame:
     """Wage and rate of well-supported cities (the scatter chart's data)."""
     return cities.wage_rate_points(city_table(spark, root))
@@ -70,6 +76,11 @@ def dropped_filings_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.dropped_by_reason(read_filings(spark, root))
 
 
+def audit_released_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose released counts cannot be read or contradict each other."""
+    return quality.audit_released_figures(read_filings(spark, root))
+
+
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of each stage table."""
     return quality.table_counts(
@@ -150,12 +161,32 @@ def industry_chart_data(spark: SparkSession, root: str) -> DataFrame:
     return rates.industry_chart_data(build_features(spark, root))
 
 
+def employer_expected_denials(spark: SparkSession, root: str) -> DataFrame:
+    """Denials of large employers against what their years, states and industries would give."""
+    return employers.expected_denials(clean_filings(spark, root))
+
+
+def employer_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Employers whose names differ only in punctuation or legal form."""
+    return employers.spelling_variants(clean_filings(spark, root))
+
+
+def rate_by_prior_record(spark: SparkSession, root: str) -> DataFrame:
+    """Approval rates of new employers, of those denied before and of the others, per fiscal year."""
+    return employers.rate_by_prior_record(clean_filings(spark, root))
+
+
 # ---- distribution ---------------------------------------------------------------------------
 
 def variance_decomposition(spark: SparkSession, root: str) -> DataFrame:
     return distribution.variance_decomposition(build_features(spark, root))
 
 
+def explained_variance_ceiling(spark: SparkSession, root: str) -> DataFrame:
+    """Approval-rate variance that state, industry, size and employer could explain at most."""
+    return distribution.explained_variance_ceiling(build_features(spark, root))
+
+
 def approval_rate_histogram(spark: SparkSession, root: str) -> DataFrame:
     return distribution.histogram(build_features(spark, root), "approval_rate", 50)
 
@@ -187,6 +218,11 @@ def enrichment_delta(spark: SparkSession, root: str) -> DataFrame:
     return runs.enrichment_delta(read_runs(spark, root))
 
 
+def run_score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """R² of each model family over employer-level runs in order of finish."""
+    return runs.score_drift(read_runs(spark, root))
+
+
 def rejected_metric_runs(spark: SparkSession, root: str) -> DataFrame:
     return runs.rejected_metric_runs(read_runs(spark, root))
 

@@ -150,14 +150,19 @@ def dropped_by_reason(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw ``petition_filings`` table, used by the tests.
 
-def _count_sql(c: str) -> str:
+def number_sql(c: str) -> str:
+    """A released count as a number, NULL if it is none."""
     t = strip_sql(c)
     return (
-        f"coalesce(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-        f"THEN TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS BIGINT) END, 0)"
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS BIGINT) END"
     )
 
 
+def _count_sql(c: str) -> str:
+    return f"coalesce({number_sql(c)}, 0)"
+
+
 _LANDED_SQL = (
     "SELECT DISTINCT row_id, "
     + ", ".join(f"{land_sql(c)} AS {c}" for c in FILING_TEXT_COLUMNS)

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratescope.functions import add_counts, parse_count, ratio
+from ratescope.functions.numbers import DECIMAL_PATTERN
+from ratescope.functions.text import strip_ws
 from ratescope.operators.cities import CITY_TABLE_SQL
-from ratescope.operators.cleaning import CLEAN_FILINGS_SQL, LAND_RAW_FILINGS_SQL
+from ratescope.operators.cleaning import CLEAN_FILINGS_SQL, COUNT_COLUMNS, LAND_RAW_FILINGS_SQL, land_rows, number_sql, one_per_line
 from ratescope.operators.features import BUILD_FEATURES_SQL
+from ratescope.operators.sql_fragments import strip_sql
 
 
 def duplicate_grain(clean: DataFrame, keys=("employer", "state", "city", "fiscal_year")) -> DataFrame:
@@ -29,6 +35,29 @@ def duplicate_grain(clean: DataFrame, keys=("employer", "state", "city", "fiscal
     )
 
 
+def audit_released_figures(raw: DataFrame, tolerance: float = 0.000002) -> DataFrame:
+    """Landed lines whose released counts cannot be read or contradict each other, one row per line and problem.
+
+    ``unread_count``: a count is there but is no number, so cleaning takes it for 0. Only lines with six readable counts can have the
+    others. ``total_mismatch``: a total is not the sum of its parts. ``rate_mismatch``: the released rate is further than ``tolerance``
+    from the totals' rate; the release itself moves rates of 0 and 1 by half of that.
+    """
+    line = one_per_line(land_rows(raw))
+    count = {c: parse_count(c, None) for c in COUNT_COLUMNS}
+    unread = reduce(or_, [F.col(c).isNotNull() & count[c].isNull() for c in COUNT_COLUMNS])
+    readable = reduce(and_, [count[c].isNotNull() for c in COUNT_COLUMNS])
+    approvals, denials = (count["initial_" + k] + count["continuing_" + k] for k in ("approval", "denial"))
+    total = add_counts(parse_count("total_approvals"), parse_count("total_denials"))
+    text = strip_ws("approval_rate")
+    released = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    problems = F.array(
+        F.when(unread, "unread_count"),
+        F.when(readable & ((count["total_approvals"] != approvals) | (count["total_denials"] != denials)), "total_mismatch"),
+        F.when(readable & (total > 0) & (F.abs(released - ratio(count["total_approvals"], total)) > tolerance), "rate_mismatch"),
+    )
+    return line.select("row_id", F.explode(F.array_compact(problems)).alias("problem"), total.alias("total_petitions"))
+
+
 def table_counts(tables: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:
     """One row per stage table: its rows and its published column count.
 
@@ -63,3 +92,19 @@ UNION ALL SELECT 'clean', (SELECT count(*) FROM ({CLEAN_FILINGS_SQL})), 22
 UNION ALL SELECT 'features', (SELECT count(*) FROM ({BUILD_FEATURES_SQL})), 32
 UNION ALL SELECT 'city', (SELECT count(*) FROM ({CITY_TABLE_SQL})), 24
 """
+
+# Problems of landed lines, found one after the other.
+AUDIT_RELEASED_FIGURES_SQL = f"""
+WITH lines AS (
+  SELECT row_id, {", ".join(f"{c} IS NOT NULL AND {number_sql(c)} IS NULL AS unread_{c}, {number_sql(c)} AS {c}" for c in COUNT_COLUMNS)},
+    CASE WHEN regexp_full_match({strip_sql("approval_rate")}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({strip_sql("approval_rate")} AS DOUBLE) END AS rate
+  FROM ({LAND_RAW_FILINGS_SQL})
+), full_lines AS (SELECT * FROM lines WHERE {" AND ".join(f"{c} IS NOT NULL" for c in COUNT_COLUMNS)})
+SELECT row_id, problem, coalesce(total_approvals, 0) + coalesce(total_denials, 0) AS total_petitions FROM (
+  SELECT *, 'unread_count' AS problem FROM lines WHERE {" OR ".join(f"unread_{c}" for c in COUNT_COLUMNS)}
+  UNION ALL SELECT *, 'total_mismatch' FROM full_lines
+  WHERE total_approvals <> initial_approval + continuing_approval OR total_denials <> initial_denial + continuing_denial
+  UNION ALL SELECT *, 'rate_mismatch' FROM full_lines
+  WHERE total_approvals + total_denials > 0 AND abs(rate - total_approvals::DOUBLE / (total_approvals + total_denials)) > 0.000002
+)
+"""

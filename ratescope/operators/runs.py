@@ -93,6 +93,24 @@ def enrichment_delta(
     )
 
 
+def score_drift(runs: DataFrame, level: str = "employer") -> DataFrame:
+    """R² of each model family over the runs of ``level`` in order of finish, ties by run, with the change since its last score.
+
+    Results without a model are ignored. A run that names a model twice is ambiguous and left out whole; a missing or NaN R² gives no row.
+    """
+    named = F.filter("results", lambda e: e["model"].isNotNull())
+    models = F.transform(named, lambda e: e["model"])
+    in_order = Window.partitionBy("model").orderBy("finished_at", "run_id")
+    return (
+        runs.where((F.col("level") == level) & (F.size(F.array_distinct(models)) == F.size(models)))
+        .select("run_id", "finished_at", F.inline(F.transform(_scored(named), lambda e: F.struct(e["model"].alias("model"), e["r2"].alias("r2")))))
+        .select(
+            "model", "run_id", "finished_at", F.row_number().over(in_order).cast("bigint").alias("position"), "r2",
+            (F.col("r2") - F.lag("r2").over(in_order)).alias("change"),
+        )
+    )
+
+
 def rejected_metric_runs(runs: DataFrame, level: str = "city") -> DataFrame:
     """(run, spec, model) pairs occurring more than once in a run's results."""
     return (
@@ -272,3 +290,14 @@ RESIDUAL_BY_GROUP_SQL = "\nUNION ALL\n".join(
        sqrt(avg(residual * residual)) AS rmse FROM ({_SCORED}) WHERE {c} IS NOT NULL GROUP BY run_id, {c}"""
     for c in ("state", "naics_code", "size_bucket")
 )
+
+# R² of each model family over employer-level runs that name each model once, in order of finish.
+SCORE_DRIFT_SQL = """
+WITH elements AS (
+  SELECT run_id, finished_at, e.model AS model, e.r2 AS r2
+  FROM (SELECT run_id, finished_at, unnest(results) AS e FROM model_runs WHERE level = 'employer') WHERE e.model IS NOT NULL
+), clear AS (SELECT run_id FROM elements GROUP BY run_id HAVING count(*) = count(DISTINCT model))
+SELECT model, run_id, finished_at, row_number() OVER w AS position, r2, r2 - lag(r2) OVER w AS change
+FROM elements SEMI JOIN clear USING (run_id) WHERE r2 IS NOT NULL AND NOT isnan(r2)
+WINDOW w AS (PARTITION BY model ORDER BY finished_at, run_id)
+"""

@@ -1,6 +1,6 @@
 """Readers and writers for the study's tables and reports."""
 
-from ratescope.sources.release import normalize_headers, read_release_csv, read_text_csv
+from ratescope.sources.release import normalize_headers, read_indicator_csv, read_release_csv, read_text_csv
 from ratescope.sources.sinks import write_json, write_report_csv, write_table
 from ratescope.sources.tables import (
     MissingColumnsError,
@@ -20,6 +20,7 @@ __all__ = [
     "normalize_headers",
     "read_filings",
     "read_importances",
+    "read_indicator_csv",
     "read_indicators",
     "read_metrics",
     "read_release_csv",

@@ -47,7 +47,8 @@ def add_new_lines(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
         lines = lines.join(stored.select("row_id"), "row_id", "left_anti")
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("batch", "landed").parquet(table_dir)
-    return spark.read.parquet(table_dir).where(F.col("batch") == batch_id)
+    # A batch without valid lines writes no file, so the columns are declared.
+    return spark.read.schema(lines.schema).parquet(table_dir).where(F.col("batch") == batch_id)
 
 
 def _run(lines: DataFrame, checkpoint_dir: str, publish) -> StreamingQuery:
