@@ -419,6 +419,19 @@ def run_study(spark: SparkSession, root: str) -> DataFrame:
     return Study(spark, root, work_dir(spark, "study")).run()
 
 
+def study_report_own_models(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole study and return its charts' main figures, those of the models taken from what this run has written."""
+    from ratescope.plans.report import chart_headlines
+    from ratescope.plans.study import Study
+    from ratescope.runtime import work_dir
+
+    study = Study(spark, root, work_dir(spark, "study"))
+    failed = study.run().where("status <> 'ok'").first()
+    if failed:
+        raise RuntimeError(f"stage {failed['stage']} failed: {failed['error']}")
+    return chart_headlines(spark, study.path("report"))
+
+
 def city_demand_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Low/medium/high petition-volume classes of cities from local-economy features."""
     from ratescope.ml.classifier import city_demand_classifier as classify

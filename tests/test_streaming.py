@@ -58,6 +58,18 @@ def test_state_totals_stream_counts_each_line_once(spark, tmp_path):
     assert sorted_rows(got) == sorted_rows(want)
 
 
+def test_streams_go_on_after_a_batch_without_valid_lines(spark, tmp_path):
+    raw = made_up_filings(spark)
+    landing = str(tmp_path / "landing")
+    batches = (raw.where("state = 'Texas'"), raw.where("state <> 'Texas' OR state IS NULL"))  # a state's name is not its code
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        for run, name in ((streams.run_clean_stream, "clean"), (streams.run_state_rates_stream, "rates")):
+            run(spark, landing, str(tmp_path / name), str(tmp_path / f"{name}-ck"), max_files_per_trigger=1)
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "clean")).select("row_id")) == sorted_rows(clean_filings(raw).select("row_id"))
+    assert sorted_rows(streams.read_state_rates(spark, str(tmp_path / "rates"))) == sorted_rows(rate_by_group(clean_filings(raw), ["state"]))
+
+
 def test_landing_volumes_close_finished_months(spark, tmp_path):
     raw = made_up_filings(spark)
     landing, table, ck = (str(tmp_path / p) for p in ("landing", "table", "ck"))
