@@ -31,7 +31,7 @@ from ratescope.llm.words import slices
 
 PIECES = "piece_bpe_32k.model"
 _PAIR = 1 << 16  # an id pair is one number: A id * _PAIR + B id
-_SLICE = 1_500_000  # characters encoded at a time
+_SLICE = 100_000  # characters encoded at a time; larger arrays fall out of the processor's caches
 _COUNTED = 2_000_000  # distinct pairs after which a task hands on its counts
 
 
