@@ -95,3 +95,24 @@ def test_upsert_by_month_is_idempotent(spark, tmp_path):
     want = clean_filings(raw).select(*got.columns)
     assert sorted_rows(got) == sorted_rows(want)
     assert any(d.startswith("fiscal_year=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(table))
+
+
+def test_upsert_replaces_lines_that_change_year_or_lose_their_petitions(spark, tmp_path):
+    """Made-up corrections: one year loses its only line to another year, and one line no longer decides anything."""
+    raw = made_up_filings(spark).dropDuplicates(["row_id"])
+    alone = F.col("row_id") == 1
+    raw = raw.withColumn("fiscal_year", F.when(alone, "2001").otherwise(F.col("fiscal_year")))
+    table = str(tmp_path / "clean")
+    upsert_clean_batch(spark, raw, table)
+    assert read_clean_table(spark, table).where("fiscal_year = 2001").count() == 1
+    revised = raw.where("row_id IN (1, 2, 5)").withColumns({
+        "fiscal_year": F.when(alone, "2019").otherwise(F.col("fiscal_year")),
+        "total_approvals": F.when(F.col("row_id") == 5, "0").otherwise(F.col("total_approvals")),
+        "total_denials": F.when(F.col("row_id") == 5, "0").otherwise(F.col("total_denials")),
+    })
+    want = clean_filings(raw.where("row_id NOT IN (1, 2, 5)").unionByName(revised))
+    for _ in range(2):  # taking it in again changes nothing
+        upsert_clean_batch(spark, revised, table)
+        got = read_clean_table(spark, table)
+        assert sorted_rows(got) == sorted_rows(want.select(*got.columns))
+    assert got.where("row_id = 5 OR fiscal_year = 2001").count() == 0
