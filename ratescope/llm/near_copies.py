@@ -3,23 +3,23 @@
 A text is its runs of five words, each labelled with how often it occurred before. Under each of several hash
 functions a document keeps its few smallest runs, in the order in which the text has them (Marçais, DeBlasio,
 Pandey and Kingsford, 2019). Texts that differ by few edits agree on some of these sketches; texts with the same
-runs in another order don't. A banded alignment of the runs then decides: copies are texts that share at
-least 0.8 of their runs, in order.
+runs in another order don't. A banded alignment of the words then decides: copies are texts of which at least 0.8 of
+the longer one's words stand in the other, in the same order.
 
-Large groups: exact copies are merged first, by a hash of their words. Documents that agree on a sketch are first
-compared with the smallest id among them, which links most of a group. What is then still in different classes is
-compared with each other, unless their distances from that first document differ by more than copies are apart: one
-minus the share of runs in common is a metric. No pair is left out for the size of its group, so unlike texts that
-agree on a sketch, such as many forms filled into one long template, cost up to the square of their number.
+Large groups: exact copies are merged first, by a hash of their words. Documents that agree on a sketch are compared
+with the smallest id among them, which links most of a group with few comparisons. What is then still in different
+classes is compared with each other if it has one of its rarest words in common, as alike texts must: a template that
+many texts share makes no pairs of them. No pair is left out for the size of its group.
 
 Defined results: words are compared in lower case without punctuation; texts without words are copies of each other;
-texts of fewer than five words are copies only if their words are equal; an empty table gives an empty result. Other
-columns play no part.
+texts of fewer than five words are copies only if their words are equal; an empty table gives an empty result. A
+document without an id has no class and is kept by ``keep_first_copies``; of rows with one id, one is kept. Other columns
+play no part.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -31,19 +31,23 @@ from pyspark.sql import functions as F
 from ratescope.llm.staging import stage
 from ratescope.llm.words import MARKS, hash_words, mix, occurrences, slices
 
-RUN, SKETCHES, SMALLEST, ALIKE = 5, 20, 4, 0.8
+RUN, SKETCHES, SMALLEST, ALIKE = 5, 20, 2, 0.8
+#: Words are counted in this many bins, whatever the number of different words.
+BINS = 1 << 18
+#: How often buckets are searched by a leader before their remaining pairs are; it changes the work, not the result.
+TURNS = 3
 _HASHES = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def labelled_runs(texts: list[str]) -> tuple[list[bytes], list[np.ndarray]]:
-    """A key of all words of each text, and its hashed runs of five words, labelled with their occurrence."""
+def labelled_runs(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each text's hashed words, and its hashed runs of five words, labelled with their occurrence."""
     words = hash_words([t.lower() for t in texts], MARKS)
     keys, whole = words.shingles(RUN)
     owner = words.owner()
     again = occurrences(mix(keys + owner.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
     runs = mix(keys + again.astype(np.uint64))
     spans = list(zip(words.first[:-1], words.first[1:]))
-    return [blake2b(words.hashes[a:b].tobytes(), digest_size=16).digest() for a, b in spans], [runs[a:b][whole[a:b]] for a, b in spans]
+    return [words.hashes[a:b] for a, b in spans], [runs[a:b][whole[a:b]] for a, b in spans]
 
 
 def sketch(runs: np.ndarray) -> list[int]:
@@ -60,92 +64,150 @@ def sketch(runs: np.ndarray) -> list[int]:
     return out
 
 
-def compare(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
-    """Runs that both texts have, and those that an alignment pairs in order, as shares of all runs of both texts.
+def words_in_order(a: list[int], b: list[int], band: int) -> int:
+    """How many words an alignment pairs in order, if partners lie at most ``band`` places apart.
 
-    Texts that are alike enough have at most a fifth of their runs without a partner, so partners lie at most that
-    far apart; the alignment is a longest increasing chain within this band.
+    The row of the alignment's table is one integer, in which a cleared bit is a word of ``a`` that makes the longest
+    common sequence longer (Hyyrö, 2004). Only the part of ``a`` within reach of the next words of ``b`` is held.
     """
-    shared, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    total = len(a) + len(b)
-    if not total or len(shared) < ALIKE * (total - len(shared)):
-        return (len(shared) / (total - len(shared)) if total else 1.0,) * 2
-    near = np.abs(i - j) <= (1 - ALIKE) * total
-    order = np.argsort(i[near])
-    j = j[near][order]
-    if (np.diff(j) > 0).all():
-        chain = len(j)
-    else:
-        tails: list[int] = []
-        for x in j.tolist():
-            at = bisect_left(tails, x)
-            tails[at : at + 1] = [x]
-        chain = len(tails)
-    return len(shared) / (total - len(shared)), chain / (total - chain)
-
-
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The share of runs that two texts have in the same order."""
-    return compare(a, b)[1]
+    step = max(band, 64)
+    low = high = found = row = 0
+    for at in range(0, len(b), step):
+        start, stop = min(max(at - band, 0), len(a)), min(at + step + band, len(a))
+        row |= ((1 << (stop - high)) - 1) << (high - low)
+        left = start - low
+        found += left - (row & ((1 << left) - 1)).bit_count()
+        row, low, high = row >> left, start, stop
+        places: dict[int, int] = {}
+        for k, word in enumerate(a[low:high]):
+            places[word] = places.get(word, 0) | 1 << k
+        whole = (1 << (high - low)) - 1
+        for word in b[at : at + step]:
+            if met := row & places.get(word, 0):
+                row = ((row + met) | (row - met)) & whole
+    return found + high - low - row.bit_count()
+
+
+def alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether enough of the longer text's words stand in the other in the same order."""
+    longer = max(len(a), len(b))
+    need = math.ceil(ALIKE * longer - 1e-9)
+    if min(len(a), len(b)) < need:
+        return False
+    a, b = a.tolist(), b.tolist()
+    if len(a) - len(set(a).difference(b)) < need:
+        return False
+    # At most longer - need words of either text have no partner, so partners are no further apart.
+    return words_in_order(a, b, longer - need) >= need
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
+    """key: a hash of all words; n: their number; words: four bytes of each one's hash."""
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text"):
-            keys, runs = labelled_runs(frame["text"].tolist())
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "key": keys, "n": [len(r) for r in runs], "sketches": [sketch(r) for r in runs]})
+            words, runs = labelled_runs(frame["text"].tolist())
+            keys = [blake2b(w.tobytes(), digest_size=16).digest() for w in words]
+            short = [w.astype("<u4").tobytes() for w in words]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "key": keys, "n": [len(w) for w in words], "sketches": [sketch(r) for r in runs], "words": short})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, key binary, n long, sketches array<long>")
+    known = docs.filter("doc_id is not null").select("doc_id", "text")
+    return known.mapInPandas(run, "doc_id long, key binary, n long, sketches array<long>, words binary")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """leader, doc_id, alike and distance (share of runs not in common) of every pair."""
+    """The pairs of leader and doc_id whose texts are alike."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(slices(frames, "a"), "b"):
-            names = pd.unique(pd.concat([frame["a"], frame["b"]]))  # a leader meets many documents
-            runs = dict(zip(names, labelled_runs(names.tolist())[1]))
-            shares = np.array([compare(runs[a], runs[b]) for a, b in zip(frame["a"], frame["b"])]).reshape(-1, 2)
-            yield frame[["leader", "doc_id"]].assign(alike=shares[:, 1] >= ALIKE, distance=1 - shares[:, 0])
-
-    a = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("a"))
-    b = texts.select("doc_id", F.col("text").alias("b"))
-    return pairs.join(b, "doc_id").join(a, "leader").mapInPandas(run, "leader long, doc_id long, alike boolean, distance double")
-
-
-def similar_pairs(docs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """leader and doc_id of documents that are alike, enough of them to link all that are; sketched: one row for each
-    different text."""
-    # Texts that are alike differ in length by less than a quarter: each stands in its own class and the next.
-    size = F.floor(F.log("n") / F.log(F.lit(1 / ALIKE)))
-    entries = sketched.filter("n > 0").select("doc_id", size.alias("size"), F.posexplode("sketches").alias("band", "value"))
-    entries = entries.select("doc_id", F.explode(F.array(F.xxhash64("band", "value", "size"), F.xxhash64("band", "value", F.col("size") + 1))).alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    entries = stage(entries.join(leaders.drop("n"), "bucket"), "copies-entries")
-    named = entries.select("doc_id").distinct()
-    texts = stage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(named, "doc_id"), "copies-texts")
-    judged = stage(_alike(entries.filter("leader < doc_id").select("leader", "doc_id").distinct(), texts), "copies-judged")
-    found = judged.filter("alike").select("leader", "doc_id")
-    rest = _open_pairs(entries, judged, connected_classes(found))
-    return found.unionByName(stage(_alike(rest, texts), "copies-rest").filter("alike").select("leader", "doc_id"))
-
-
-def _open_pairs(entries: DataFrame, judged: DataFrame, classes: DataFrame) -> DataFrame:
-    """leader and doc_id of the pairs in a bucket that are in different classes and may yet be alike."""
+        for frame in frames:
+            same = [alike(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")) for a, b in zip(frame["a"], frame["b"])]
+            yield frame.loc[np.array(same, bool), ["leader", "doc_id"]]
+
+    a = texts.select(F.col("doc_id").alias("leader"), F.col("n").alias("a_n"), F.col("words").alias("a"))
+    b = texts.select("doc_id", "n", F.col("words").alias("b"))
+    # Joined by doc_id last, so that the many documents of one leader are compared in many tasks.
+    met = pairs.join(a, "leader").join(b, "doc_id").filter(_near_length("n", "a_n"))
+    return met.select("leader", "doc_id", "a", "b").mapInPandas(run, "leader long, doc_id long")
+
+
+def _near_length(a: str, b: str) -> F.Column:
+    return F.least(a, b) >= ALIKE * F.greatest(a, b) - 1e-9
+
+
+def similar_pairs(texts: DataFrame) -> DataFrame:
+    """leader and doc_id of documents that are alike, enough of them to link all that are; texts: one sketched row for
+    each different text."""
+    entries = texts.select("doc_id", "n", F.posexplode("sketches").alias("band", "value"))
+    entries = entries.select("doc_id", "n", F.xxhash64("band", "value").alias("bucket"))
+    shared = entries.groupBy("bucket").count().filter("count > 1")
+    entries = stage(entries.join(shared.select("bucket"), "bucket"), "copies-entries")
+    led = _led(entries, F.col("doc_id"))
+    # Most copies are linked by one comparison each, with the smallest of their leaders.
+    links = stage(_alike(led.groupBy("doc_id").agg(F.min("leader").alias("leader")), texts), "copies-links")
+    for turn in range(1, TURNS + 1):
+        links = links.unionByName(stage(_alike(_apart(led, connected_classes(links)), texts), "copies-links"))
+        # Another leader for each bucket reaches copies that are too far from the last one.
+        led = _led(entries, F.xxhash64("doc_id", F.lit(turn)))
+    return links.unionByName(stage(_alike(_open_pairs(entries, texts, connected_classes(links)), texts), "copies-links"))
+
+
+def _led(entries: DataFrame, rank: F.Column) -> DataFrame:
+    """Every document with the first of each of its buckets by ``rank``, once."""
+    leaders = entries.groupBy("bucket").agg(F.min_by("doc_id", rank).alias("leader"))
+    return entries.join(leaders, "bucket").filter("leader <> doc_id").select("leader", "doc_id").distinct()
+
+
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs of leader and doc_id that are in different classes."""
     of = lambda name: classes.select(F.col("doc_id").alias(name), F.col("class_id").alias(f"{name}_class"))
-    # Documents of their leader's class are the most, so they are only met by others, not by each other.
-    members = (
-        entries.filter("leader < doc_id").join(judged.drop("alike"), ["leader", "doc_id"])
-        .join(of("doc_id"), "doc_id", "left").join(of("leader"), "leader", "left")
-        .select("bucket", "doc_id", "distance", F.coalesce("doc_id_class", "doc_id").alias("class"), F.coalesce("leader_class", "leader").alias("main"))
-    )
-    members = stage(members, "copies-members")
-    a = members.filter("class <> main").select("bucket", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "distance", "class")))
-    near = F.abs(F.col("distance") - F.col("a_distance")) <= 1 - ALIKE + 1e-9
-    once = (F.col("class") == F.col("main")) | (F.col("a_doc_id") < F.col("doc_id"))
-    met = a.join(members, (a["bucket"] == members["bucket"]) & (F.col("class") != F.col("a_class")) & near & once)
-    pairs = met.select(F.least("a_doc_id", "doc_id").alias("leader"), F.greatest("a_doc_id", "doc_id").alias("doc_id")).distinct()
-    return pairs.join(judged, ["leader", "doc_id"], "left_anti")
+    named = pairs.join(of("doc_id"), "doc_id", "left").join(of("leader"), "leader", "left")
+    return named.filter(F.coalesce("doc_id_class", "doc_id") != F.coalesce("leader_class", "leader")).select("leader", "doc_id")
+
+
+def _open_pairs(entries: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """leader and doc_id of the pairs in a bucket that are in different classes and share one of their rarest words."""
+    members = entries.join(classes, "doc_id", "left").select("bucket", "doc_id", "n", F.coalesce("class_id", "doc_id").alias("class"))
+    open_ = members.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most")
+    members = stage(members.join(open_.select("bucket"), "bucket"), "copies-open")
+    rare = stage(rarest_words(texts.join(members.select("doc_id").distinct(), "doc_id")), "copies-rare")
+    keyed = members.join(rare, "doc_id").select("doc_id", "n", "class", "bucket", F.explode("rare").alias("word"))
+    a = keyed.select("bucket", "word", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "n", "class")))
+    met = a.join(keyed, ["bucket", "word"]).filter((F.col("a_class") < F.col("class")) & _near_length("n", "a_n"))
+    return met.select(F.col("a_doc_id").alias("leader"), "doc_id").distinct()
+
+
+def _labelled_words(words: bytes) -> np.ndarray:
+    """Each word's hash, labelled with its occurrence: no two are equal."""
+    hashes = np.frombuffer(words, "<u4").astype(np.uint64)
+    return mix(hashes + (occurrences(hashes).astype(np.uint64) << np.uint64(32)))
+
+
+def rarest_words(texts: DataFrame) -> DataFrame:
+    """doc_id and rare: so many of a text's rarest words that any text alike has one of them among its own.
+
+    Words are ranked by the count of their bin and then by their hash, which is the same order for all texts.
+    """
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(BINS, np.int64)
+        for frame in frames:
+            bins = np.concatenate([_labelled_words(w) % np.uint64(BINS) for w in frame["words"]] or [np.zeros(0, np.uint64)])
+            total += np.bincount(bins.astype(np.int64), minlength=BINS)
+        yield pd.DataFrame({"bin": np.flatnonzero(total), "n": total[total > 0]})
+
+    table = texts.select("words").mapInPandas(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BINS, np.int64)
+    counts[table["bin"].to_numpy(np.int64)] = table["n"]
+
+    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rare = []
+            for words in map(_labelled_words, frame["words"]):
+                order = np.lexsort((words, counts[words % np.uint64(BINS)]))
+                rare.append(words[order[: len(words) - math.ceil(ALIKE * len(words) - 1e-9) + 1]].view(np.int64))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "rare": rare})
+
+    return texts.select("doc_id", "words").mapInPandas(pick, "doc_id long, rare array<long>")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -168,8 +230,9 @@ def copy_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id of every document; a class is named after its smallest doc_id."""
     sketched = stage(sketch_documents(docs), "copies-sketches")
     first = stage(sketched.groupBy("key").agg(F.min("doc_id").alias("first")), "copies-first")
-    different = sketched.join(first.select(F.col("first").alias("doc_id"), "key"), ["doc_id", "key"]).dropDuplicates(["doc_id"])
-    classes = connected_classes(similar_pairs(docs, different)).select(F.col("doc_id").alias("first"), "class_id")
+    different = sketched.join(first.select(F.col("first").alias("doc_id"), "key"), ["doc_id", "key"]).filter(F.size("sketches") > 0)
+    different = stage(different.drop("key").dropDuplicates(["doc_id"]), "copies-texts")
+    classes = connected_classes(similar_pairs(different)).select(F.col("doc_id").alias("first"), "class_id")
     return (
         sketched.select("doc_id", "key").join(first, "key").join(classes, "first", "left")
         .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "first")).alias("class_id"))
@@ -179,7 +242,8 @@ def copy_classes(docs: DataFrame) -> DataFrame:
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest id, with its columns."""
     first = copy_classes(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
@@ -101,15 +102,15 @@ def test_near_copies_are_found_and_others_left_alone(spark, odd_docs, no_docs):
 
 def test_near_copies_in_a_template_equal_brute_force(spark):
     # Made-up forms: one long template, filled in differently, each with a copy that is just alike enough.
-    template, texts = made_up_text(5, 150), []
+    template, texts = made_up_text(5, 70), []
     for k in range(150):
         fill = made_up_text(k + 50, 45).split()
-        texts += [f"{template} {' '.join(fill)}", f"{template} {' '.join(fill[:28])} {made_up_text(-k - 1, 17)}"]
-    runs, n = near_copies.labelled_runs(texts)[1], len(texts)
+        texts += [f"{template} {' '.join(fill)}", f"{template} {' '.join(fill[:26])} {made_up_text(-k - 1, 19)}"]
+    words, n = near_copies.labelled_runs(texts)[0], len(texts)
     want = list(range(n))
     for a in range(n):
         for b in range(a + 1, n):
-            if want[a] != want[b] and near_copies.likeness(runs[a], runs[b]) >= near_copies.ALIKE:
+            if want[a] != want[b] and near_copies.alike(words[a], words[b]):
                 low, high = sorted((want[a], want[b]))
                 want = [low if c == high else c for c in want]
     assert len(set(want)) == n // 2
@@ -117,10 +118,37 @@ def test_near_copies_in_a_template_equal_brute_force(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_copies.copy_classes(docs).collect()} == dict(enumerate(want))
 
 
+def test_edited_copies_in_a_large_group_are_linked(spark):
+    # Made-up copies of one text, each with every twelfth word changed, from another place on.
+    words, texts = made_up_text(7, 150).split(), []
+    for k in range(400):
+        changed = made_up_text(k + 1000, 150).split()
+        texts.append(" ".join(c if j % 12 == k % 12 else w for j, (w, c) in enumerate(zip(words, changed))))
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    assert [r["class_id"] for r in near_copies.copy_classes(docs).collect()] == [0] * 400
+    assert sorted(r["doc_id"] or -1 for r in near_copies.keep_first_copies(docs).collect()) == [-1, -1]
+
+
+def test_banded_alignment_equals_the_full_table():
+    pick = random.Random(3)
+    for _ in range(100):
+        a = [pick.randint(0, 40) for _ in range(pick.randint(1, 300))]
+        b = [w for word in a for w in ([word], [], [word, 7])[pick.choices((0, 1, 2), (18, 1, 1))[0]]]
+        table = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for j, y in enumerate(b):
+                new.append(max(table[j] + (x == y), table[j + 1], new[j]))
+            table = new
+        longer = max(len(a), len(b))
+        assert near_copies.words_in_order(a, b, longer) == table[-1]
+        assert near_copies.alike(np.array(a), np.array(b)) == (table[-1] >= 0.8 * longer)
+
+
 def test_likeness_minds_the_order():
-    runs = np.arange(100, dtype=np.uint64)
-    assert near_copies.likeness(runs, runs) == 1
-    assert near_copies.likeness(runs, np.concatenate((runs[50:], runs[:50]))) < 0.8
+    words = np.arange(100, dtype=np.uint64)
+    assert near_copies.alike(words, words)
+    assert not near_copies.alike(words, np.concatenate((words[50:], words[:50])))
 
 
 @pytest.mark.parametrize("edit", [lambda w: w, lambda w: w[:9] + ["new"] + w[9:], lambda w: w[:6] + w[8:], lambda w: [x if k % 9 else "other" for k, x in enumerate(w)]])
