@@ -141,6 +141,8 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     entries = entries.select("doc_id", "n", F.xxhash64("band", "value").alias("bucket"))
     shared = entries.groupBy("bucket").count().filter("count > 1")
     entries = stage(entries.join(shared.select("bucket"), "bucket"), "copies-entries")
+    # Most texts share no sketch; only the others are shuffled for each comparison.
+    texts = stage(texts.select("doc_id", "n", "words").join(entries.select("doc_id").distinct(), "doc_id", "left_semi"), "copies-candidates")
     led = _led(entries, F.col("doc_id"))
     # Most copies are linked by one comparison each, with the smallest of their leaders.
     links = stage(_alike(led.groupBy("doc_id").agg(F.min("leader").alias("leader")), texts), "copies-links")
@@ -165,14 +167,16 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _open_pairs(entries: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """leader and doc_id of the pairs in a bucket that are in different classes and share one of their rarest words."""
+    """leader and doc_id of the pairs in different classes that share one of their rarest words, among the documents of
+    buckets with several classes."""
     members = entries.join(classes, "doc_id", "left").select("bucket", "doc_id", "n", F.coalesce("class_id", "doc_id").alias("class"))
     open_ = members.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most")
     members = stage(members.join(open_.select("bucket"), "bucket"), "copies-open")
     rare = stage(rarest_words(texts.join(members.select("doc_id").distinct(), "doc_id")), "copies-rare")
-    keyed = members.join(rare, "doc_id").select("doc_id", "n", "class", "bucket", F.explode("rare").alias("word"))
-    a = keyed.select("bucket", "word", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "n", "class")))
-    met = a.join(keyed, ["bucket", "word"]).filter((F.col("a_class") < F.col("class")) & _near_length("n", "a_n"))
+    # A document is in many buckets of one group, so its words are keyed once, without the bucket.
+    keyed = members.select("doc_id", "n", "class").distinct().join(rare, "doc_id").select("doc_id", "n", "class", F.explode("rare").alias("word"))
+    a = keyed.select("word", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "n", "class")))
+    met = a.join(keyed, "word").filter((F.col("a_class") < F.col("class")) & _near_length("n", "a_n"))
     return met.select(F.col("a_doc_id").alias("leader"), "doc_id").distinct()
 
 
