@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratescope.operators import cities, city_names, cleaning, distribution, employers, features, quality, rates, runs
+from ratescope.operators import cities, city_names, cleaning, distribution, employers, features, peers, quality, rates, runs
 from ratescope.sources import read_filings, read_importances, read_indicators, read_residuals, read_runs
 
 
@@ -61,6 +61,11 @@ def city_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return city_names.match_suggestions(cities.unmatched_cities(city_outcomes(spark, root), attributes), attributes)
 
 
+def peer_city_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's approval rate against that of the cities most like it."""
+    return peers.peer_rates(city_table(spark, root))
+
+
 def wage_rate_points(spark: SparkSession, root: str) -> DataFrame:
     """Wage and rate of well-supported cities (the scatter chart's data)."""
     return cities.wage_rate_points(city_table(spark, root))
@@ -83,14 +88,7 @@ def audit_released_figures(spark: SparkSession, root: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of each stage table."""
-    return quality.table_counts(
-        {
-            "landed": (land_raw_filings(spark, root), len(cleaning.LANDED_COLUMNS)),
-            "clean": (clean_filings(spark, root), len(cleaning.CLEAN_COLUMNS)),
-            "features": (build_features(spark, root), len(features.FEATURE_COLUMNS)),
-            "city": (city_table(spark, root), len(cities.CITY_COLUMNS)),
-        }
-    )
+    return quality.table_counts(read_filings(spark, root), city_table(spark, root))
 
 
 def employer_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -141,6 +139,11 @@ def rate_by_state_year(spark: SparkSession, root: str) -> DataFrame:
     return rates.rate_by_state_year(clean_filings(spark, root))
 
 
+def rate_change_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly changes in approval rate, split into who files and how the same groups fare."""
+    return rates.rate_change_decomposition(clean_filings(spark, root))
+
+
 def employer_rates(spark: SparkSession, root: str) -> DataFrame:
     return rates.employer_rates(clean_filings(spark, root))
 

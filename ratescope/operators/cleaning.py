@@ -121,6 +121,11 @@ def clean_filings(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     return _derived(landed).where(is_valid())
 
 
+def line_counts(raw: DataFrame) -> DataFrame:
+    """One row: how many lines have landed, and how many of them are clean."""
+    return _derived(one_per_line(land_rows(raw))).agg(F.count(F.lit(1)).alias("landed"), F.count_if(is_valid()).alias("clean"))
+
+
 def dropped_lines(raw: DataFrame) -> DataFrame:
     """Landed lines that cleaning removes, one per ``row_id``, with the reason.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -12,9 +11,19 @@ from pyspark.sql import functions as F
 from ratescope.functions import add_counts, parse_count, ratio
 from ratescope.functions.numbers import DECIMAL_PATTERN
 from ratescope.functions.text import strip_ws
-from ratescope.operators.cities import CITY_TABLE_SQL
-from ratescope.operators.cleaning import CLEAN_FILINGS_SQL, COUNT_COLUMNS, LAND_RAW_FILINGS_SQL, land_rows, number_sql, one_per_line
-from ratescope.operators.features import BUILD_FEATURES_SQL
+from ratescope.operators.cities import CITY_COLUMNS, CITY_TABLE_SQL
+from ratescope.operators.cleaning import (
+    CLEAN_COLUMNS,
+    CLEAN_FILINGS_SQL,
+    COUNT_COLUMNS,
+    LAND_RAW_FILINGS_SQL,
+    LANDED_COLUMNS,
+    land_rows,
+    line_counts,
+    number_sql,
+    one_per_line,
+)
+from ratescope.operators.features import BUILD_FEATURES_SQL, FEATURE_COLUMNS
 from ratescope.operators.sql_fragments import strip_sql
 
 
@@ -58,22 +67,15 @@ def audit_released_figures(raw: DataFrame, tolerance: float = 0.000002) -> DataF
     return line.select("row_id", F.explode(F.array_compact(problems)).alias("problem"), total.alias("total_petitions"))
 
 
-def table_counts(tables: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:
+def table_counts(raw: DataFrame, city: DataFrame) -> DataFrame:
     """One row per stage table: its rows and its published column count.
 
-    ``tables`` maps a stage name to the table and its column count. Each count is a
-    one-row aggregate, so only stage names and numbers are unioned.
+    One pass counts landed and clean lines; every clean line has its features.
     """
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(stage).alias("stage"), "n_rows", F.lit(int(n_columns)).alias("n_columns")
-        )
-        for stage, (df, n_columns) in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stages = {"landed": ("landed", LANDED_COLUMNS), "clean": ("clean", CLEAN_COLUMNS), "features": ("clean", FEATURE_COLUMNS)}
+    row = lambda stage, n_rows, columns: F.struct(F.lit(stage).alias("stage"), n_rows.alias("n_rows"), F.lit(len(columns)).alias("n_columns"))
+    lines = line_counts(raw).select(F.inline(F.array(*[row(stage, F.col(n), columns) for stage, (n, columns) in stages.items()])))
+    return lines.unionByName(city.agg(F.count(F.lit(1)).alias("n_rows")).select(F.inline(F.array(row("city", F.col("n_rows"), CITY_COLUMNS)))))
 
 
 # Reference SQL (DuckDB).

@@ -151,23 +151,75 @@ def top_employers(clean: DataFrame, k: int = presets.TOP_EMPLOYERS) -> DataFrame
     )
 
 
-def mean_rate(rates: DataFrame, grouping: str) -> DataFrame:
-    """One row: the unweighted mean of group rates and the number of groups."""
-    return rates.agg(
-        F.lit(grouping).alias("grouping"),
-        F.avg("approval_rate").alias("mean_rate"),
-        F.count(F.lit(1)).alias("n_groups"),
+def sums_by_grouping(df: DataFrame, groupings: Sequence[str], *keys: str) -> DataFrame:
+    """Petitions and approvals per ``grouping`` (a column's name), ``group`` (its value) and ``keys``, from one pass."""
+    groups = F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).alias("group")) for g in groupings])
+    return (
+        df.select(*keys, "total_petitions", "total_approvals", F.inline(groups))
+        .groupBy("grouping", "group", *keys)
+        .agg(F.sum("total_petitions").cast("bigint").alias("petitions"), F.sum("total_approvals").cast("bigint").alias("approvals"))
     )
 
 
 def mean_group_rate(features: DataFrame, min_petitions: int = presets.MIN_INDUSTRY_PETITIONS) -> DataFrame:
-    """The charts' reference lines: mean state rate and mean industry rate (after the filter)."""
-    return mean_rate(rate_by_group(features, ["state"]), "state").unionByName(
-        mean_rate(
-            rate_by_group(features, ["naics_label"], min_petitions=min_petitions, drop_null_keys=True),
-            "naics_label",
+    """The charts' reference lines: the unweighted mean state rate and mean industry rate, and the number of groups.
+
+    Industries need a label and ``min_petitions`` petitions.
+    """
+    groupings, grouping = ("state", "naics_label"), F.col("grouping")
+    counted = (grouping == "state") | (F.col("group").isNotNull() & (F.col("petitions") >= min_petitions))
+    means = [
+        F.struct(
+            F.lit(g).alias("grouping"),
+            F.avg(F.when(grouping == g, ratio("approvals", "petitions"))).alias("mean_rate"),
+            F.count_if(grouping == g).alias("n_groups"),
+        )
+        for g in groupings
+    ]
+    return sums_by_grouping(features, groupings).where(counted).agg(F.array(*means).alias("means")).select(F.inline("means"))
+
+
+def rate_change_decomposition(clean: DataFrame, groupings: Sequence[str] = ("state", "naics_code", "employer")) -> DataFrame:
+    """Each fiscal year's change in approval rate since the year before, split by grouping into two effects that add up to it.
+
+    ``mix_effect`` is the part from who files: changed shares of petitions, at the mean of both years' rates. ``rate_effect`` is
+    the part from how the same groups fare. A group absent from one year has no share there and takes its rate from the other.
+    """
+    year = F.col("fiscal_year")
+    groups = sums_by_grouping(clean.where(year.isNotNull()), groupings, "fiscal_year")
+    in_order = Window.partitionBy("grouping").orderBy("fiscal_year")
+    years = (
+        groups.groupBy("grouping", "fiscal_year")
+        .agg(F.sum("petitions").alias("all_petitions"), ratio(F.sum("approvals"), F.sum("petitions")).alias("approval_rate"))
+        .withColumns(
+            {
+                "previous_year": F.lag("fiscal_year").over(in_order), "previous_rate": F.lag("approval_rate").over(in_order),
+                "next_year": F.lead("fiscal_year").over(in_order),
+            }
         )
     )
+    # A group's year counts twice: as the later year of one change and as the earlier year of the next.
+    share, rate, none = ratio("petitions", "all_petitions"), ratio("approvals", "petitions"), F.lit(None).cast("double")
+    sides = F.array(
+        F.struct(F.when(F.col("previous_year").isNotNull(), year).alias("year"), share.alias("s1"), rate.alias("r1"), none.alias("s0"), none.alias("r0")),
+        F.struct(F.col("next_year").alias("year"), none.alias("s1"), none.alias("r1"), share.alias("s0"), rate.alias("r0")),
+    )
+    both = (
+        groups.join(years, ["grouping", "fiscal_year"])
+        .select("grouping", "group", F.inline(sides))
+        .where(F.col("year").isNotNull())
+        .groupBy("grouping", "group", "year")
+        .agg(*[F.max(c).alias(c) for c in ("s1", "r1", "s0", "r0")])
+    )
+    s1, s0 = (F.coalesce(s, F.lit(0.0)) for s in ("s1", "s0"))
+    r1, r0 = F.coalesce("r1", "r0"), F.coalesce("r0", "r1")
+    effects = both.groupBy("grouping", F.col("year").alias("fiscal_year")).agg(
+        F.sum((s1 - s0) * (r1 + r0) / 2).alias("mix_effect"), F.sum((r1 - r0) * (s1 + s0) / 2).alias("rate_effect")
+    )
+    return effects.join(years, ["grouping", "fiscal_year"]).select(
+        "grouping", "fiscal_year", "previous_year", "approval_rate", "previous_rate",
+        (F.col("approval_rate") - F.col("previous_rate")).alias("change"), "mix_effect", "rate_effect",
+    )
 
 
 def extremes(rates: DataFrame, key: str, k: int = presets.EXTREME_GROUPS) -> DataFrame:
@@ -292,3 +344,26 @@ SELECT naics_label, substring(naics_label, 1, {presets.INDUSTRY_LABEL_CHARS}) AS
        (SELECT avg(approval_rate) FROM ({APPROVAL_BY_INDUSTRY_SQL})) AS mean_rate
 FROM ({APPROVAL_BY_INDUSTRY_SQL})
 """
+# Each year's change in rate, split into the groups' changed shares and their changed rates.
+RATE_CHANGE_DECOMPOSITION_SQL = f"""
+WITH lines AS (SELECT * FROM {_CLEAN} WHERE fiscal_year IS NOT NULL),
+years AS (
+  SELECT fiscal_year, sum(total_petitions) AS p, sum(total_approvals)::DOUBLE / p AS rate, lag(fiscal_year) OVER w AS previous_year, lag(rate) OVER w AS previous_rate
+  FROM lines GROUP BY fiscal_year WINDOW w AS (ORDER BY fiscal_year)
+), groups AS (
+  SELECT grouping, value, fiscal_year, sum(total_petitions) AS n, sum(total_approvals)::DOUBLE / n AS r
+  FROM (SELECT fiscal_year, total_petitions, total_approvals, unnest(['state', 'naics_code', 'employer']) AS grouping, unnest([state, naics_code, employer]) AS value FROM lines)
+  GROUP BY ALL
+), shares AS (SELECT g.*, n / p AS s FROM groups g JOIN years USING (fiscal_year)),
+names AS (SELECT DISTINCT grouping, value FROM groups),
+both_years AS (
+  SELECT names.grouping, y.*, coalesce(b.s, 0) AS s1, coalesce(a.s, 0) AS s0, coalesce(b.r, a.r) AS r1, coalesce(a.r, b.r) AS r0
+  FROM names CROSS JOIN years y
+  LEFT JOIN shares a ON a.grouping = names.grouping AND a.value IS NOT DISTINCT FROM names.value AND a.fiscal_year = y.previous_year
+  LEFT JOIN shares b ON b.grouping = names.grouping AND b.value IS NOT DISTINCT FROM names.value AND b.fiscal_year = y.fiscal_year
+  WHERE y.previous_year IS NOT NULL
+)
+SELECT grouping, fiscal_year, previous_year, rate AS approval_rate, previous_rate, rate - previous_rate AS change,
+  sum((s1 - s0) * (r1 + r0) / 2) AS mix_effect, sum((r1 - r0) * (s1 + s0) / 2) AS rate_effect
+FROM both_years GROUP BY ALL
+"""

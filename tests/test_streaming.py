@@ -11,7 +11,7 @@ from ratescope.operators.cleaning import clean_filings
 from ratescope.operators.rates import rate_by_group
 from ratescope.sources.tables import FILINGS_SCHEMA
 from ratescope.streaming import filings as streams
-from ratescope.streaming.upsert import read_clean_table, upsert_clean_batch
+from ratescope.streaming.upsert import apply_revision, read_clean_table, upsert_clean_batch
 
 
 def made_up_filings(spark):
@@ -116,3 +116,19 @@ def test_upsert_replaces_lines_that_change_year_or_lose_their_petitions(spark, t
         got = read_clean_table(spark, table)
         assert sorted_rows(got) == sorted_rows(want.select(*got.columns))
     assert got.where("row_id = 5 OR fiscal_year = 2001").count() == 0
+
+
+def test_revision_reports_what_changes_in_each_year(spark, tmp_path):
+    """Made-up corrections: line 1 moves from 2001 to 2019; taking them in again changes nothing."""
+    raw, alone = made_up_filings(spark).dropDuplicates(["row_id"]), F.col("row_id") == 1
+    year = lambda y: F.when(alone, y).otherwise(F.col("fiscal_year"))
+    table = str(tmp_path / "clean")
+    upsert_clean_batch(spark, raw.withColumn("fiscal_year", year("2001")), table)
+    revised = raw.where("row_id IN (1, 2)").withColumn("fiscal_year", year("2019"))
+    first, second = ({r["fiscal_year"]: r for r in apply_revision(spark, revised, table).collect()} for _ in range(2))
+    lost, gained = first[2001], first[2019]
+    assert (lost["rows_before"], lost["rows_after"], lost["n_left"], lost["petitions_after"], lost["rate_after"]) == (1, 0, 1, 0, None)
+    assert (gained["n_entered"], gained["rows_after"] - gained["rows_before"]) == (1, 1)
+    assert gained["petitions_after"] - gained["petitions_before"] == lost["petitions_before"] > 0
+    assert 2001 not in second
+    assert all(r["n_left"] == r["n_entered"] == 0 and r["rate_before"] == r["rate_after"] for r in second.values())
