@@ -1,9 +1,8 @@
 """Quality rules: an isolation forest over the statistics that common text rules use.
 
-Each statistic has a usual range, that of the labelled good texts, and a text breaks a rule by as
-much as it lies outside. Random splits over these excesses tell how unusual their combination is: a
-text that few splits set apart from all others is an anomaly (Liu, Ting and Zhou, 2008). The
-score above which a text is rejected is read off the labelled rows.
+The forest learns what good texts look like: random splits, drawn over the usual range of each statistic and twice as far on
+both sides, part the labelled good texts. A text that few splits set apart from all of these is an anomaly (Liu, Ting and
+Zhou, 2008). The score above which a text is rejected is read off the labelled rows.
 
 Defined results: a null or empty text has zero statistics and fails the base rules; texts with
 equal content get equal verdicts; an empty table gives an empty result. Without good labelled rows
@@ -75,15 +74,21 @@ def measure_texts(texts: list[str]) -> pd.DataFrame:
     return out
 
 
-def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The statistics of every text, beside the columns named in ``keep``."""
+def measures(text: str) -> F.Column:
+    """The statistics of every text, as one struct."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, text):
-            yield pd.concat([frame[[*keep]].reset_index(drop=True), measure_texts(frame[text].tolist())], axis=1)
+    @F.pandas_udf(MEASURES)
+    def of(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            parts = [measure_texts(part["text"].tolist()) for part in slices(iter([batch.to_frame("text")]), "text")]
+            yield pd.concat(parts, ignore_index=True) if parts else measure_texts([])
 
-    kept = docs.select(*keep)
-    return docs.select(*keep, text).mapInPandas(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + ", " + MEASURES)
+    return of(text)
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """doc_id and the statistics of every text."""
+    return docs.select("doc_id", measures("text").alias("of")).select("doc_id", "of.*")
 
 
 def _usual_path(n: np.ndarray | float) -> np.ndarray:
@@ -94,54 +99,49 @@ def _usual_path(n: np.ndarray | float) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """low, high: the usual range of each statistic. Trees are complete binary heaps: the feature and
+    """low, width: the usual range of each statistic. Trees are complete binary heaps: the feature and
     value each node splits on, and a leaf's path."""
 
     low: np.ndarray
-    high: np.ndarray
+    width: np.ndarray
     features: np.ndarray
     values: np.ndarray
     paths: np.ndarray
     rows: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, good: np.ndarray, trees: int = 200, rows: int = 64, seed: int = 7) -> IsolationForest:
-        """sample: one row of statistics per text; good: which of them are good. Anomalies are found by being few,
-        so bad texts make up a twentieth at most."""
-        few = good | (np.cumsum(~good) <= max(1, good.sum() // 20))
-        sample, good = sample[few], good[few]
-        rng, rows = np.random.default_rng(seed), min(rows, len(sample))
-        low, high = np.quantile(sample[good], (0.001, 0.999), axis=0)
-        sample = cls._excess(sample, low, high)
-        depth = max(1, math.ceil(math.log2(max(rows, 2))))
+    def fit(cls, good: np.ndarray, trees: int = 200, rows: int = 256, seed: int = 7) -> IsolationForest:
+        """good: one row of statistics per good text."""
+        rng, rows = np.random.default_rng(seed), min(rows, len(good))
+        low, high = np.quantile(good, (0.001, 0.999), axis=0)
+        width = np.maximum(high - low, 0.01)
+        good = (good - low) / width
+        depth = math.ceil(math.log2(max(rows, 2))) + 2  # some splits fall where no good text is
         features = np.zeros((trees, 2 ** (depth + 1) - 1), np.int32)
         values = np.full(features.shape, np.inf)  # a leaf sends every row on to its left, down to the last level
         paths = np.zeros(features.shape)
         for t in range(trees):
-            todo = [(0, 0, sample[rng.choice(len(sample), rows, replace=False)])]
+            space = np.tile([[-2.0], [3.0]], good.shape[1])
+            todo = [(0, 0, good[rng.choice(len(good), rows, replace=False)], space)]
             while todo:
-                node, level, x = todo.pop()
-                wide = np.flatnonzero(np.ptp(x, axis=0) > 0) if len(x) > 1 else []
-                if level == depth or not len(wide):
+                node, level, x, space = todo.pop()
+                if level == depth or len(x) < 2:
                     last = node
                     for _ in range(depth - level):
                         last = 2 * last + 1
                     paths[t, last] = level + _usual_path(len(x))
                     continue
-                f = rng.choice(wide)
-                features[t, node], values[t, node] = f, rng.uniform(x[:, f].min(), x[:, f].max())
-                right = x[:, f] > values[t, node]
-                todo += [(2 * node + 1, level + 1, x[~right]), (2 * node + 2, level + 1, x[right])]
-        return cls(low, high, features, values, paths, rows)
-
-    @staticmethod
-    def _excess(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """How far each statistic lies outside its usual range, in widths of that range."""
-        return np.log1p(np.maximum(0, np.maximum(low - x, x - high)) / np.maximum(high - low, 0.01))
+                f = rng.integers(good.shape[1])
+                value = rng.uniform(*space[:, f])
+                features[t, node], values[t, node] = f, value
+                below, above, right = space.copy(), space.copy(), x[:, f] > value
+                below[1, f] = above[0, f] = value
+                todo += [(2 * node + 1, level + 1, x[~right], below), (2 * node + 2, level + 1, x[right], above)]
+        return cls(low, width, features, values, paths, rows)
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """0 to 1; the higher, the fewer splits set a row apart."""
-        x = self._excess(x, self.low, self.high)
+        x = (x - self.low) / self.width
         total, depth = np.zeros(len(x)), int(math.log2(self.features.shape[1] + 1)) - 1
         for features, values, paths in zip(self.features, self.values, self.paths, strict=True):
             node = np.zeros(len(x), np.int64)
@@ -202,7 +202,7 @@ class QualityJudge:
         known = measured.join(known, "doc_id").filter(~base_failed())
         sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("quality", *SHARES).toPandas()
         good = sample["quality"].to_numpy() == 1
-        forest = IsolationForest.fit(sample[[*SHARES]].to_numpy(float), good, trees) if good.any() else None
+        forest = IsolationForest.fit(sample.loc[good, [*SHARES]].to_numpy(float), trees) if good.any() else None
         return cls(forest, _threshold(_with_score(known, forest), false_share))
 
     def judge(self, measured: DataFrame) -> DataFrame:
@@ -214,9 +214,10 @@ class QualityJudge:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with their columns; the texts themselves are never shuffled."""
-    judge = QualityJudge.fit(stage(measure(docs), "quality-measures"), labels)
-    held = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("measured_text"))
-    return judge.judge(measure(held, "measured_text", ("row",))).filter("kept").select("row.*")
+    # Stored beside their statistics, so that texts are measured once and only texts go through Python.
+    held = stage(docs.select(F.struct(*docs.columns).alias("row"), measures("text").alias("of")), "quality-documents")
+    judge = QualityJudge.fit(held.select("row.doc_id", "of.*"), labels)
+    return judge.judge(held.select("row", "of.*")).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

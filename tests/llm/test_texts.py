@@ -33,6 +33,14 @@ def test_quality_rejects_junk_and_keeps_clean_texts(spark):
     assert len(kept - {k for k in range(300) if k % 5}) == 0 and len(kept) >= 235
 
 
+def test_forest_tells_ordinary_texts_apart_and_unusual_ones_from_them():
+    statistics = lambda texts: quality.measure_texts(texts)[[*quality.SHARES]].to_numpy(float)
+    good = statistics([made_up_text(k) for k in range(400)])
+    forest = quality.IsolationForest.fit(good[:300])
+    new, odd = forest.score(good[300:]), forest.score(statistics([made_up_text(k).replace(" ", "## $$ ") for k in range(50)]))
+    assert len(np.unique(new)) > 50 and odd.min() > new.max()
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.keep_good(odd_docs, none).columns == odd_docs.columns
