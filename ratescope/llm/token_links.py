@@ -85,7 +85,7 @@ class Vocabularies:
     def __init__(self, folder: str):
         from sentencepiece import SentencePieceProcessor
 
-        self._a = encoder(vocabulary_file(folder))
+        self._a = encoder(vocabulary_file(folder), names_are_text=True)
         self._b = SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
         self.a_bytes = np.array([*byte_values(vocabulary_file(folder)), None], object)[:-1]
         pieces = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]

@@ -38,14 +38,18 @@ def split_words(text: str) -> list[str]:
 
 
 class Encoder:
-    """ids as little-endian unsigned 32-bit integers, one bytes object per text."""
+    """ids as little-endian unsigned 32-bit integers, one bytes object per text.
 
-    def __init__(self, file: str):
+    A special token's name inside a text becomes that token, as the library has it, or is encoded like any other text if
+    ``names_are_text``.
+    """
+
+    def __init__(self, file: str, names_are_text: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self._tokenizer = Tokenizer.from_file(file)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = names_are_text
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         line_feed = self._encode(["\n"])[0]
         self._line_feed = int.from_bytes(line_feed, "little")
@@ -115,6 +119,6 @@ def id_type(file: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(file: str) -> Encoder:
+def encoder(file: str, names_are_text: bool = False) -> Encoder:
     """One encoder per worker process, kept from task to task."""
-    return Encoder(file)
+    return Encoder(file, names_are_text)

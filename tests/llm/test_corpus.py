@@ -12,10 +12,16 @@ from ratescope.llm import contamination, near_copies, packing, repeated_text, to
 from tests.llm.conftest import made_up_text
 
 
-def test_encoder_equals_the_library():
-    one = tokens.Encoder(tokens.vocabulary_file())
-    texts = ["", " ", "\n", "a ", " a", "a  b", "a\n b", "a \nb", "a\tb", "x y", "\n\nA", "it's I'll", "a\r\nb", "<|endoftext|> z", "a b\n\n", "ab\n", made_up_text(1)]
-    want = [np.array(one._tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+@pytest.mark.parametrize("names_are_text", [False, True])
+def test_encoder_equals_the_library(names_are_text):
+    from tokenizers import Tokenizer
+
+    library, one = Tokenizer.from_file(tokens.vocabulary_file()), tokens.Encoder(tokens.vocabulary_file(), names_are_text)
+    if names_are_text:
+        library.encode_special_tokens = True
+    texts = ["", " ", "\n", "a ", " a", "a  b", "a\n b", "a \nb", "a\tb", "x y", "\n\nA", "it's I'll", "a\r\nb", "<|endoftext|> z", "a b\n\n", "ab\n", made_up_text(1)]
+    texts += ["a<|endoftext|>b c", "x <|endoftext|>\ny", "a\n<|endoftext|>, <|endoftext|><|endoftext|>", "a  <|endoftext|> ", "<|endoftext |>"]
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert one.encode(texts) == want and one.encode(texts[::-1]) == want[::-1]
 
 

@@ -35,9 +35,10 @@ def test_quality_rejects_junk_and_keeps_clean_texts(spark):
 
 def test_forest_tells_ordinary_texts_apart_and_unusual_ones_from_them():
     statistics = lambda texts: quality.measure_texts(texts)[[*quality.SHARES]].to_numpy(float)
-    good = statistics([made_up_text(k) for k in range(400)])
+    sentences = lambda k: ". ".join(made_up_text(k + j, 5 + k % 11).capitalize() for j in range(12)) + f" ({k}; {'9' * (k % 7)})"
+    good = statistics([sentences(1000 * k) for k in range(400)])
     forest = quality.IsolationForest.fit(good[:300])
-    new, odd = forest.score(good[300:]), forest.score(statistics([made_up_text(k).replace(" ", "## $$ ") for k in range(50)]))
+    new, odd = forest.score(good[300:]), forest.score(statistics([sentences(k).replace(" ", "## $$ ") for k in range(50)]))
     assert len(np.unique(new)) > 50 and odd.min() > new.max()
 
 
