@@ -2,8 +2,9 @@
 
 A page is read as a row of text blocks without nesting. Whether a block belongs to the article shows in its
 own word count and link density, in those of its neighbours (Kohlschütter, Fankhauser and Nejdl, 2010), and in
-whether it stands in a part of the page that by name is no article, such as a menu. What encloses the main element or the
-page's first article is no such part, whatever its name. A decision tree trained on the small labelled table below weighs these.
+where it stands: in an article or main element, or in a part of the page that by name is no article, such as a menu. What
+encloses the main element or the page's first article is no such part, whatever its name. A decision tree trained on the small
+labelled table below weighs these. So a linked line between paragraphs stays, and a short notice between menus goes.
 
 Defined results: a null or empty page, and one without an article, has an empty text; markup that is cut off ends
 with the page; equal rows get equal texts; an empty table gives an empty result. Other columns are kept out.
@@ -65,26 +66,45 @@ def _no_article(attributes: str) -> bool:
     return False
 
 
-FEATURES = ("apart", "words", "links", "words_before", "links_before", "words_after", "links_after")
-#: Labelled blocks made up for training: FEATURES, then 1 for article text. apart: in a part that is no article by
-#: name; links: share of the words in links; the rest: the same of the neighbours.
+FEATURES = ("apart", "place", "words", "links", "words_before", "links_before", "words_after", "links_after")
+#: Labelled blocks made up for training: FEATURES, then 1 for article text. apart: in a part that is no article by name;
+#: place: 1 in an article or main element, -1 beside one, 0 on a page without; links: share of the words in links; the
+#: rest: the same of the neighbours.
 LABELLED = (
-    (0, 8, 0.0, 6, 1.0, 60, 0.0, 1), (0, 60, 0.0, 8, 0.0, 45, 0.0, 1), (0, 45, 0.05, 60, 0.0, 80, 0.0, 1),
-    (0, 2, 0.0, 40, 0.0, 50, 0.0, 1), (0, 1, 0.0, 9, 0.0, 0, 0.0, 1), (0, 12, 0.0, 0, 0.0, 0, 0.0, 1),
-    (0, 25, 0.2, 30, 0.0, 4, 1.0, 1), (0, 150, 0.02, 8, 0.0, 10, 0.0, 1), (0, 5, 0.0, 3, 0.0, 12, 0.0, 1),
-    (0, 30, 0.0, 2, 1.0, 2, 1.0, 1), (0, 90, 0.1, 4, 0.0, 1, 1.0, 1), (0, 3, 0.0, 1, 1.0, 4, 0.0, 1),
-    (0, 14, 0.35, 70, 0.0, 55, 0.0, 1), (0, 6, 0.0, 10, 0.0, 7, 0.0, 1), (0, 40, 0.0, 1, 0.0, 6, 0.0, 1),
-    (0, 2, 1.0, 2, 1.0, 2, 1.0, 0), (0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 4, 1.0, 3, 1.0, 10, 0.0, 0),
-    (0, 6, 0.9, 40, 0.0, 5, 1.0, 0), (0, 12, 0.8, 5, 1.0, 9, 0.9, 0), (0, 3, 0.7, 2, 1.0, 4, 1.0, 0),
-    (0, 20, 0.95, 15, 0.9, 18, 1.0, 0), (0, 1, 1.0, 90, 0.0, 1, 1.0, 0), (0, 9, 0.65, 4, 1.0, 2, 1.0, 0),
-    (1, 2, 1.0, 0, 0.0, 2, 1.0, 0), (1, 9, 0.0, 1, 1.0, 8, 0.0, 0), (1, 30, 0.0, 2, 1.0, 60, 0.0, 0),
-    (1, 12, 0.0, 80, 0.0, 0, 0.0, 0), (1, 70, 0.0, 60, 0.0, 5, 0.0, 0), (1, 1, 0.0, 1, 1.0, 8, 0.0, 0),
-    (1, 150, 0.0, 8, 0.0, 40, 0.0, 0), (1, 5, 0.2, 30, 0.0, 0, 0.0, 0), (1, 45, 0.1, 50, 0.0, 45, 0.0, 0),
-    (1, 3, 0.0, 7, 0.0, 3, 0.0, 0), (1, 18, 0.5, 4, 0.0, 30, 0.0, 0), (1, 8, 0.0, 12, 0.0, 7, 0.0, 0),
+    # In the article: all of its text, links too.
+    (0, 1, 8, 0.0, 6, 1.0, 60, 0.0, 1), (0, 1, 60, 0.0, 8, 0.0, 45, 0.0, 1), (0, 1, 2, 1.0, 40, 0.0, 2, 1.0, 1),
+    (0, 1, 12, 0.9, 3, 1.0, 4, 1.0, 1), (0, 1, 5, 1.0, 3, 1.0, 0, 0.0, 1), (0, 1, 1, 0.0, 2, 1.0, 3, 1.0, 1),
+    (0, 1, 150, 0.1, 5, 1.0, 9, 1.0, 1), (0, 1, 20, 0.8, 0, 0.0, 0, 0.0, 1), (0, 1, 4, 0.0, 3, 0.0, 2, 0.0, 1),
+    (0, 1, 2, 1.0, 2, 1.0, 2, 1.0, 1), (0, 1, 3, 1.0, 2, 1.0, 40, 0.0, 1), (0, 1, 6, 0.9, 50, 0.0, 3, 1.0, 1),
+    (0, 1, 1, 1.0, 80, 0.0, 1, 1.0, 1), (0, 1, 2, 1.0, 3, 1.0, 2, 0.0, 1), (0, 1, 9, 0.7, 2, 1.0, 5, 1.0, 1),
+    (0, 1, 1, 1.0, 1, 1.0, 1, 1.0, 1), (0, 1, 4, 0.0, 3, 1.0, 2, 1.0, 1), (0, 1, 7, 0.0, 2, 1.0, 3, 1.0, 1),
+    # Beside it: nothing.
+    (0, -1, 2, 1.0, 2, 1.0, 2, 1.0, 0), (0, -1, 9, 0.0, 60, 0.0, 4, 1.0, 0), (0, -1, 40, 0.0, 45, 0.0, 30, 0.0, 0),
+    (0, -1, 12, 0.0, 1, 1.0, 80, 0.0, 0), (0, -1, 15, 0.5, 0, 0.0, 8, 0.0, 0), (0, -1, 70, 0.0, 12, 0.0, 0, 0.0, 0),
+    # On a page without: titles, paragraphs, and linked lines between paragraphs.
+    (0, 0, 8, 0.0, 6, 1.0, 60, 0.0, 1), (0, 0, 60, 0.0, 8, 0.0, 45, 0.0, 1), (0, 0, 45, 0.05, 60, 0.0, 80, 0.0, 1),
+    (0, 0, 2, 0.0, 40, 0.0, 50, 0.0, 1), (0, 0, 1, 0.0, 9, 0.0, 0, 0.0, 1), (0, 0, 12, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 0, 25, 0.2, 30, 0.0, 4, 1.0, 1), (0, 0, 150, 0.02, 8, 0.0, 10, 0.0, 1), (0, 0, 5, 0.0, 3, 0.0, 12, 0.0, 1),
+    (0, 0, 30, 0.0, 2, 1.0, 2, 1.0, 1), (0, 0, 90, 0.1, 4, 0.0, 1, 1.0, 1), (0, 0, 55, 0.0, 3, 1.0, 5, 1.0, 1),
+    (0, 0, 3, 0.0, 1, 1.0, 4, 0.0, 1), (0, 0, 6, 0.0, 10, 0.0, 7, 0.0, 1), (0, 0, 40, 0.0, 1, 0.0, 6, 0.0, 1),
+    (0, 0, 12, 0.9, 60, 0.0, 55, 0.0, 1), (0, 0, 3, 1.0, 70, 0.0, 40, 0.0, 1), (0, 0, 20, 0.8, 45, 0.1, 90, 0.0, 1),
+    (0, 0, 7, 1.0, 35, 0.0, 30, 0.1, 1), (0, 0, 8, 0.0, 40, 0.0, 2, 1.0, 1), (0, 0, 14, 0.0, 60, 0.05, 3, 1.0, 1),
+    (0, 0, 5, 0.0, 25, 0.0, 1, 1.0, 1), (0, 0, 10, 0.0, 9, 0.0, 2, 1.0, 1), (0, 0, 3, 0.0, 12, 0.1, 4, 0.9, 1),
+    # There too: menus, and short notices between them.
+    (0, 0, 2, 1.0, 2, 1.0, 2, 1.0, 0), (0, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 0, 4, 1.0, 3, 1.0, 10, 0.0, 0),
+    (0, 0, 6, 0.9, 40, 0.0, 5, 1.0, 0), (0, 0, 12, 0.8, 5, 1.0, 9, 0.9, 0), (0, 0, 3, 0.7, 2, 1.0, 4, 1.0, 0),
+    (0, 0, 20, 0.95, 15, 0.9, 18, 1.0, 0), (0, 0, 1, 1.0, 90, 0.0, 1, 1.0, 0), (0, 0, 2, 1.0, 3, 1.0, 60, 0.0, 0),
+    (0, 0, 6, 0.0, 3, 1.0, 2, 1.0, 0), (0, 0, 9, 0.0, 1, 1.0, 4, 1.0, 0), (0, 0, 4, 0.0, 2, 0.8, 3, 1.0, 0),
+    # In parts that are no article: nothing, wherever they stand.
+    (1, -1, 2, 1.0, 0, 0.0, 2, 1.0, 0), (1, 0, 9, 0.0, 1, 1.0, 8, 0.0, 0), (1, -1, 30, 0.0, 2, 1.0, 60, 0.0, 0),
+    (1, 1, 12, 0.0, 80, 0.0, 0, 0.0, 0), (1, 0, 70, 0.0, 60, 0.0, 5, 0.0, 0), (1, 1, 1, 0.0, 1, 1.0, 8, 0.0, 0),
+    (1, 0, 150, 0.0, 8, 0.0, 40, 0.0, 0), (1, 1, 5, 0.2, 30, 0.0, 0, 0.0, 0), (1, 1, 45, 0.1, 50, 0.0, 45, 0.0, 0),
+    (1, 0, 3, 0.0, 7, 0.0, 3, 0.0, 0), (1, 1, 18, 0.5, 4, 0.0, 30, 0.0, 0), (1, 0, 8, 0.0, 12, 0.0, 7, 0.0, 0),
+    (1, 1, 60, 0.0, 40, 0.0, 70, 0.0, 0), (1, 0, 25, 0.0, 35, 0.0, 30, 0.0, 0), (1, 1, 3, 1.0, 20, 0.0, 3, 1.0, 0),
 )
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | float:
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 7) -> tuple | float:
     """A decision tree by Gini impurity: (feature, value, tree up to the value, tree above), or a leaf's share of ones."""
     best = (len(y) * y.mean() * (1 - y.mean()) - 1e-9, None, None)
     for f in range(x.shape[1] if depth and 0 < y.mean() < 1 else 0):
@@ -106,10 +126,12 @@ def block_tree() -> tuple | float:
     return grow_tree(table[:, :-1], table[:, -1])
 
 
-def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
-    """(text, words, share of the words in links, 1 if in a part that is no article) of each block, in page order."""
+def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
+    """(text, words, share of the words in links, 1 if in a part that is no article, 1 if in an article or main element) of
+    each block, in page order."""
     blocks, text, linked, in_link, last = [], [], 0, False, 0
-    parts: list[tuple[str, bool]] = []  # open elements, and whether each is or lies in no article
+    # Open elements, whether each is or lies in no article, and whether it is or lies in an article or main element.
+    parts: list[tuple[str, bool, bool]] = []
     article_seen = False  # later ones may be comments or teasers
 
     def add(piece: str) -> None:
@@ -122,7 +144,8 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
         nonlocal linked
         words = unescape("".join(text)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), int(bool(parts) and parts[-1][1])))
+            _, apart, inside = parts[-1] if parts else ("", False, False)
+            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), int(apart), int(inside)))
         text.clear()
         linked = 0
 
@@ -144,8 +167,9 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
             named = tag in _NO_ARTICLE or tag not in ("html", "body") and _no_article(token["attributes"])
             encloses = tag == "main" or tag == "article" and not article_seen
             article_seen |= encloses and not named
-            parts.append((tag, named or not encloses and bool(parts) and parts[-1][1]))
-        elif any(tag == open_tag for open_tag, _ in parts):
+            _, apart, inside = parts[-1] if parts else ("", False, False)
+            parts.append((tag, named or apart and not encloses, inside or tag in ("article", "main")))
+        elif any(tag == part[0] for part in parts):
             while parts.pop()[0] != tag:
                 pass
     add(html[last:])
@@ -156,9 +180,11 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
 def main_text(html: str) -> str:
     """The article's blocks, one per line."""
     blocks, kept = text_blocks(html), []
-    edge = ("", 0, 0.0, 0)
+    edge = ("", 0, 0.0)
+    has_article = any(inside and not apart for *_, apart, inside in blocks)
     for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        row, tree = (block[3], *block[1:3], *before[1:3], *after[1:3]), block_tree()
+        place = 2 * block[4] - 1 if has_article else 0
+        row, tree = (block[3], place, *block[1:3], *before[1:3], *after[1:3]), block_tree()
         while isinstance(tree, tuple):
             tree = tree[2] if row[tree[0]] <= tree[1] else tree[3]
         if tree >= 0.5:

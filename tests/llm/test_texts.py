@@ -150,6 +150,26 @@ def test_no_wrapper_hides_the_article_element(wrapper, element):
     assert html_text.main_text(page) == "The first line of the article."
 
 
+def test_neighbours_decide_on_pages_without_an_article_element():
+    long, other = made_up_text(1, 50), made_up_text(2, 45)
+    menu = "<ul><li><a href=/a>Home</a></li><li><a href=/b>News of today</a></li></ul>"
+    page = f"{menu}<div>Prices are shown with tax</div>{menu}<h1>A title</h1><p>{long}</p><p>See <a href=/c>the whole of the report</a></p><p>{other}</p><p>That is all.</p>{menu}"
+    assert html_text.main_text(page) == f"A title\n{long}\nSee the whole of the report\n{other}\nThat is all."
+
+
+def test_the_article_keeps_its_links_and_what_stands_beside_it_goes():
+    page = """<div class="legal-info">All rights are ours</div><article><h1>A title</h1><ul><li><a href=/a>First source</a></li><li><a href=/b>Second
+    source</a></li></ul><p>One line.</p></article><div class="top-stories"><p>Something else happened today</p></div>"""
+    assert html_text.main_text(page) == "A title\nFirst source\nSecond source\nOne line."
+
+
+def test_the_tree_weighs_words_and_neighbours():
+    def used(tree) -> set[str]:
+        return {html_text.FEATURES[tree[0]]} | used(tree[2]) | used(tree[3]) if isinstance(tree, tuple) else set()
+
+    assert {"apart", "place", "words", "links"} < used(html_text.block_tree()) and used(html_text.block_tree()) & {"links_before", "links_after", "words_before", "words_after"}
+
+
 def test_main_text_leaves_out_what_is_no_article(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/a>Home</a></nav><div class="cookie-notice">We use
     them</div><article><h1>A &amp; B</h1><p>First <b>bold</b>   line<br>goes on &lt;here&gt;<p>Second &eacute;<script>x("</p>")</script></article>
