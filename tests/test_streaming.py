@@ -132,3 +132,15 @@ def test_revision_reports_what_changes_in_each_year(spark, tmp_path):
     assert gained["petitions_after"] - gained["petitions_before"] == lost["petitions_before"] > 0
     assert 2001 not in second
     assert all(r["n_left"] == r["n_entered"] == 0 and r["rate_before"] == r["rate_after"] for r in second.values())
+
+
+def test_an_upsert_writes_each_year_once(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    raw, table, written = made_up_filings(spark), str(tmp_path / "clean"), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (written.append(path), write(self, path, *a, **k)))
+    for _ in range(2):
+        upsert_clean_batch(spark, raw, table)
+    assert written == [table, table]
+    assert sorted_rows(read_clean_table(spark, table).select("row_id")) == sorted_rows(clean_filings(raw).select("row_id"))
