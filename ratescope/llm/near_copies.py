@@ -233,9 +233,10 @@ def connected_classes(links: DataFrame) -> DataFrame:
 def copy_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id of every document; a class is named after its smallest doc_id."""
     sketched = stage(sketch_documents(docs), "copies-sketches")
-    first = stage(sketched.groupBy("key").agg(F.min("doc_id").alias("first")), "copies-first")
-    different = sketched.join(first.select(F.col("first").alias("doc_id"), "key"), ["doc_id", "key"]).filter(F.size("sketches") > 0)
-    different = stage(different.drop("key").dropDuplicates(["doc_id"]), "copies-texts")
+    first = stage(sketched.groupBy("key").agg(F.min("doc_id").alias("first"), F.max(F.size("sketches")).alias("size")), "copies-first")
+    # An id may stand for several texts; one is chosen by its key, so that words are shuffled once.
+    chosen = first.filter("size > 0").groupBy(F.col("first").alias("doc_id")).agg(F.min("key").alias("key"))
+    different = stage(sketched.join(chosen, ["doc_id", "key"]).dropDuplicates(["doc_id", "key"]).drop("key"), "copies-texts")
     classes = connected_classes(similar_pairs(different)).select(F.col("doc_id").alias("first"), "class_id")
     return (
         sketched.select("doc_id", "key").join(first, "key").join(classes, "first", "left")

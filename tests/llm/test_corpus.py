@@ -195,3 +195,24 @@ def test_decontamination_of_odd_rows(spark, odd_docs, no_docs):
     assert contamination.drop_contaminated(odd_docs, benchmark).count() == 10
     assert contamination.find_contamination(odd_docs, benchmark.limit(0)).count() == 0
     assert contamination.find_contamination(no_docs, benchmark).count() == 0
+
+
+def test_a_staged_table_leaves_nothing_shuffled_behind(spark):
+    import glob
+    import os
+    import tempfile
+    import time
+
+    from ratescope.llm.staging import stage
+
+    folders = {spark.conf.get("spark.local.dir", tempfile.gettempdir()), os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir())}
+    files = lambda: {f for folder in folders for f in glob.glob(os.path.join(folder, "**", "shuffle_*.data"), recursive=True)}
+    before, rows = files(), spark.range(10_000).repartition(3, "id")
+    rows.write.format("noop").mode("overwrite").save()
+    assert files() - before  # they are found where they are looked for
+    before = files()
+    assert stage(rows, "rows").count() == 10_000
+    end = time.time() + 10
+    while (left := files() - before) and time.time() < end:  # Spark deletes them in the background
+        time.sleep(0.2)
+    assert not left
