@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -18,8 +19,10 @@ VOCABULARY = "byte_bpe_50k.json"
 END = np.array([0], "<u4").tobytes()
 
 _PIECES = re.compile(r" ?[^ \n]+|\n")
-#: Latin and Cyrillic letters are a token sequence of their own, and so is a single mark after them.
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ȳЀ-ҁ]+)([.,:;!?]?)")
+#: Marks a word without a space before it. All others have one, which need not be kept.
+_BARE = "\0"
+#: Latin and Cyrillic letters are a token sequence of their own, and so are the ASCII marks between them and the next space.
+_PLAIN = re.compile(r"(\0?[A-Za-zÀ-ÖØ-öø-ȳЀ-ҁ]+)([!-/:-@\[-`{-~]*)")
 #: Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes as characters from 256 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _LEVEL = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
@@ -37,6 +40,18 @@ def split_words(text: str) -> list[str]:
     return [text] if text.endswith(" ") or any(s in text for s in _ODD_SPACE) else _PIECES.findall(text)
 
 
+class _Words(dict):
+    """The ids of each word, found when they are first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes], known: dict[str, bytes]):
+        super().__init__(known)
+        self._find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._find(word)
+        return ids
+
+
 class Encoder:
     """ids as little-endian unsigned 32-bit integers, one bytes object per text.
 
@@ -51,10 +66,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(file)
         self._tokenizer.encode_special_tokens = names_are_text
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
-        line_feed = self._encode(["\n"])[0]
-        self._line_feed = int.from_bytes(line_feed, "little")
-        self._seen: dict[str, bytes] = {"\n": line_feed}
-        self._older: dict[str, bytes] = {}
+        self._merges = self._tokenizer.model.tokenize
+        self._known = {"\n": self._encode(["\n"])[0], _BARE: b""}
+        self._seen, self._older = _Words(self._encode_word, self._known), {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -62,43 +76,31 @@ class Encoder:
         ends = np.cumsum([4 * len(x) for x in ids]).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
-        """Plain words go straight to the merges, which takes half the time."""
-        merges, ids, out, other = self._tokenizer.model.tokenize, self._bytes, {}, []
-        for word in words:
-            if plain := _PLAIN.fullmatch(word):
-                letters, mark = plain.groups()
-                if not letters.isascii():
-                    letters = letters.encode().decode("latin-1").translate(_LEVEL)
-                found = merges(letters.replace(" ", "Ġ"))
-                out[word] = b"".join([ids[t.id] for t in (found + merges(mark) if mark else found)])
-            else:
-                other.append(word)
-        out.update(zip(other, self._encode_words(other)))
-        return out
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Words without white space but a space before them, encoded as the lines of one text: a line feed between
-        words is a token of its own."""
-        if not words:
-            return []
-        ids = np.frombuffer(self._encode(["\n".join(words)])[0], "<u4")
-        ends = [*np.flatnonzero(ids == self._line_feed).tolist(), len(ids)]
-        flat = ids.tobytes()
-        return [flat[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
+    def _encode_word(self, word: str) -> bytes:
+        if (ids := self._older.get(word)) is not None:
+            return ids
+        if plain := _PLAIN.fullmatch(word):
+            letters, marks = plain.groups()
+            return self._seen[letters] + self._seen[_BARE + marks] if marks else self._merge(letters)
+        return self._encode([word[1:] if word[0] == _BARE else " " + word])[0]
+
+    def _merge(self, letters: str) -> bytes:
+        """Letters go straight to the merges, which takes half the time."""
+        space, text = ("", letters[1:]) if letters[0] == _BARE else ("Ġ", letters)
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(_LEVEL)
+        ids = self._bytes
+        return b"".join([ids[t.id] for t in self._merges(space + text)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = {t for t in texts if t.endswith(" ") or any(s in t for s in _ODD_SPACE)}
-        pieces = [[] if t in whole else _PIECES.findall(t) for t in texts]
-        used = set(chain.from_iterable(pieces))
-        if len(self._seen) > _REMEMBERED:
-            self._older, self._seen = self._seen, {"\n": self._seen["\n"]}
-        new = used - self._seen.keys()
-        again = new & self._older.keys()
-        self._seen.update((word, self._older[word]) for word in again)
-        self._seen.update(self._encode_new([*(new - again)]))
+        whole = {t for t in texts if t.endswith(" ") or _BARE in t or any(s in t for s in _ODD_SPACE)}
         rest = dict(zip(whole, self._encode([*whole])))
-        return [rest[t] if t in rest else b"".join(map(self._seen.__getitem__, p)) for t, p in zip(texts, pieces)]
+        if len(self._seen) > _REMEMBERED:
+            self._older, self._seen = dict(self._seen), _Words(self._encode_word, self._known)
+        ids = self._seen.__getitem__
+        return [
+            rest[t] if t in rest else b"".join(map(ids, (_BARE + t.replace("\n", f" \n {_BARE}")).split(" "))) for t in texts
+        ]
 
 
 def byte_values(file: str) -> list[bytes]:

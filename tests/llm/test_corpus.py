@@ -43,6 +43,14 @@ def test_encoder_forgets_words_without_changing_ids(monkeypatch):
     assert [forgetful.encode([text])[0] for text in texts] == whole
 
 
+def test_encoder_merges_letters_once_whatever_marks_follow():
+    one, merged = tokens.Encoder(tokens.vocabulary_file()), []
+    merge = one._merges
+    one._merges = lambda text: merged.append(text) or merge(text)
+    one.encode(["zorb, zorb. zorb!! zorb&&& (zorb) Zorb\nzorb", "zorb?"])  # made-up words
+    assert sorted(merged) == ["zorb", "Ġ" + "Zorb", "Ġzorb"]
+
+
 def test_coded_values_round_trip():
     pick = np.random.default_rng(1)
     for n in (0, 1, 3, 4, 5, 1000):
