@@ -28,6 +28,8 @@ from ratescope.llm.words import mix, slices
 
 GRAM = 16
 _BLOCK = 2_000_000  # bytes of pieces per suffix array
+#: Anchors are compared in this many parts, each of which one task holds at a time.
+PARTS = 1 << 12
 
 
 def _join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,28 +61,81 @@ def anchored_pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     return owner[first], least[first], first - at[owner[first]], stop - at[owner[first]] + length
 
 
-def suffix_order(texts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array by prefix doubling as far as ``length`` needs, and each suffix's rank by its first ``length`` bytes."""
-    rank, size = texts.astype(np.int64) + 1, 1
-    while True:
-        step = min(size, length - size)
-        after = np.concatenate((rank[step:], np.zeros(min(step, len(rank)), np.int64)))
-        key = rank * (int(rank.max()) + 1) + after
-        order = np.argsort(key, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.cumsum(np.concatenate(([1], key[order][1:] != key[order][:-1])))
-        size += step
-        if size >= length:
-            return order, rank
+def _names(anchor: np.ndarray) -> np.ndarray:
+    """44 bits of each anchor's hash, of which the upper 12 are its part. Two anchors with one name only cost a comparison."""
+    return (mix(anchor) >> np.uint64(20)).view(np.int64)
 
 
-def has_earlier_match(texts: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
-    """For each suffix, whether its longest previous factor from an earlier document reaches ``length`` bytes.
+def _packed_anchors(length: int):
+    """The anchors of many documents, packed into one row for each part."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames, "text"):
+            text, anchor, _, _ = anchored_pieces([t.encode() for t in frame["text"]], length)
+            names = _names(anchor)
+            order = np.argsort(names >> 32, kind="stable")
+            names, docs = names[order], frame["doc_id"].to_numpy(np.int64)[text[order]]
+            part, first = np.unique(names >> 32, return_index=True)
+            ends = [*first[1:].tolist(), len(names)]
+            low = names.astype("<u4")
+            yield pd.DataFrame({
+                "part": part,
+                "names": [low[a:b].tobytes() for a, b in zip(first.tolist(), ends)],
+                "docs": [docs[a:b].tobytes() for a, b in zip(first.tolist(), ends)],
+            })
+
+    return run
+
+
+def _shared_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For rows sorted by part: doc_id and the name of each of its anchors that another document has too."""
+
+    def solve(rows: list[pd.DataFrame]) -> pd.DataFrame:
+        frame = pd.concat(rows)
+        low = np.frombuffer(b"".join(frame["names"]), "<u4").astype(np.int64)
+        names = np.repeat(frame["part"].to_numpy(np.int64), frame["names"].str.len() // 4) << 32 | low
+        docs = np.frombuffer(b"".join(frame["docs"]), np.int64)
+        order = np.argsort(names, kind="stable")
+        names, docs = names[order], docs[order]
+        first = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
+        several = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first)
+        keep = np.repeat(several, np.diff([*first, len(names)]))
+        return pd.DataFrame({"doc_id": docs[keep], "anchor": names[keep]})
+
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        if not len(frame):
+            continue
+        last = frame["part"] == frame["part"].iloc[-1]
+        if held and held[-1]["part"].iloc[-1] == frame["part"].iloc[-1]:
+            held.append(frame)
+            continue
+        if held or not last.all():
+            yield solve([*held, frame[~last]])
+        held = [frame[last]]
+    if held:
+        yield solve(held)
+
+
+def suffix_order(texts: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix array of the suffixes at ``starts``, as far as ``length`` needs, and each one's rank by its first ``length`` bytes."""
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    begin = np.lib.stride_tricks.sliding_window_view(texts, length)[starts].view(f"S{length}").ravel()
+    order = np.argsort(begin, kind="stable")
+    begin = begin[order]
+    rank = np.empty_like(order)
+    rank[order] = np.cumsum(np.concatenate(([True], begin[1:] != begin[:-1])))
+    return order, rank
+
+
+def has_earlier_match(texts: np.ndarray, starts: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
+    """For each suffix at ``starts``, whether its longest previous factor from an earlier document reaches ``length`` bytes.
 
     Matches that reach it stand next to each other in suffix order. So the nearest earlier document before or after
     an entry, found by jumping over later ones, decides.
     """
-    order, rank = suffix_order(texts, length)
+    order, rank = suffix_order(texts, starts, length)
     document, rank, found = document[order], rank[order], np.zeros(len(order), bool)
     n = len(order)
     for step in (-1, 1):
@@ -105,9 +160,10 @@ def _match_blocks(length: int):
     def solve(frame: pd.DataFrame) -> pd.DataFrame:
         blob, at = _join(frame["piece"].tolist())
         document = np.repeat(frame["first"].to_numpy(), np.diff(at))
-        # A string that would run into the next piece is none of its document's: it has no match and is none.
-        whole = np.arange(len(blob)) + length <= np.repeat(at[1:], np.diff(at))
-        found = has_earlier_match(blob, np.where(whole, document, np.iinfo(np.int64).max), length) & whole
+        # A string that would run into the next piece is none of its document's, so it is not sorted.
+        whole = np.flatnonzero(np.arange(len(blob)) + length <= np.repeat(at[1:], np.diff(at)))
+        found = np.zeros(len(blob), bool)
+        found[whole] = has_earlier_match(blob, whole, document[whole], length)
         return frame[["anchor", "name", "first"]].assign(found=[np.packbits(found[a:b]).tobytes() for a, b in zip(at, at[1:])])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,43 +188,34 @@ def remove_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be at least {GRAM}")
     texts = docs.groupBy("doc_id").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
 
-    def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text", 1_000_000):
-            text, anchor, _, _ = anchored_pieces([t.encode() for t in frame["text"]], length)
-            rows = pd.DataFrame({"anchor": anchor.view(np.int64), "doc_id": frame["doc_id"].to_numpy()[text]})
-            yield rows.groupby("anchor", as_index=False)["doc_id"].agg(first="min", last="max")
-
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, "text", 1_000_000):
             encoded = [t.encode() for t in frame["text"]]
             text, anchor, start, end = anchored_pieces(encoded, length)
-            known = [set(a) for a in frame["anchors"]]
-            keep = [a in known[t] for t, a in zip(text.tolist(), anchor.view(np.int64).tolist())]
+            known, names = [set(a) for a in frame["anchors"]], _names(anchor)
+            keep = [a in known[t] for t, a in zip(text.tolist(), names.tolist())]
             text, anchor, start, end = text[keep], anchor[keep], start[keep], end[keep]
             piece = [encoded[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[text], "anchor": anchor.view(np.int64), "start": start, "piece": piece})
 
-    def owned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "text", 1_000_000):
-            text, anchor, _, _ = anchored_pieces([t.encode() for t in frame["text"]], length)
-            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[text], "anchor": anchor.view(np.int64)}).drop_duplicates()
-
-    found = docs.select("doc_id", "text").mapInPandas(anchors, "anchor long, first long, last long")
-    shared = found.groupBy("anchor").agg(F.min("first").alias("first"), F.max("last").alias("last")).filter("first < last")
-    own = docs.select("doc_id", "text").mapInPandas(owned, "doc_id long, anchor long").join(shared.select("anchor"), "anchor")
-    named = stage(texts.join(own.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "doc_id"), "repeats-documents")
+    packed = docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(_packed_anchors(length), "part long, names binary, docs binary")
+    shared = packed.repartition("part").sortWithinPartitions("part").mapInPandas(_shared_anchors, "doc_id long, anchor long")
+    # Staged, so that what was shuffled for it is gone before the texts are shuffled.
+    own = stage(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeats-anchors")
     cut = stage(
-        named.mapInPandas(pieces, "doc_id long, anchor long, start long, piece binary").withColumn("name", F.xxhash64("piece")), "repeats-pieces"
+        texts.join(own, "doc_id").mapInPandas(pieces, "doc_id long, anchor long, start long, piece binary").withColumn("name", F.xxhash64("piece")),
+        "repeats-pieces",
     )
     merged = cut.groupBy("anchor", "name", "piece").agg(F.min("doc_id").alias("first"))
     matched = merged.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         _match_blocks(length), "anchor long, name long, first long, found binary"
     )
     # The first document with a piece has lost what the piece's suffixes found; the later ones lose all of it.
-    removed = (
+    removed = stage(
         cut.select("doc_id", "anchor", "name", "start", F.length("piece").alias("size")).join(matched, ["anchor", "name"])
         .withColumn("found", F.when(F.col("first") == F.col("doc_id"), F.col("found")))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "found")).alias("runs"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "found")).alias("runs")),
+        "repeats-removed",
     )
 
     def cut_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

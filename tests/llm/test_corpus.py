@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ratescope.llm import contamination, near_copies, packing, repeated_text, token_files, tokens
@@ -99,6 +101,20 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs, no_docs):
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
+def test_shared_anchors_are_compared_packed():
+    """An anchor takes twelve bytes on its way, and a part may reach its task in several frames."""
+    texts = [made_up_text(k % 30, 60) for k in range(50)]
+    packed = pd.concat(repeated_text._packed_anchors(50)(iter([pd.DataFrame({"doc_id": range(50), "text": texts})]))).sort_values("part")
+    text, anchor, _, _ = repeated_text.anchored_pieces([t.encode() for t in texts], 50)
+    assert packed["names"].str.len().sum() + packed["docs"].str.len().sum() == 12 * len(anchor)
+    pairs = set(zip(text.tolist(), repeated_text._names(anchor).tolist()))
+    count = Counter(name for _, name in pairs)
+    for size in (1, 7, len(packed)):
+        frames = [packed[k : k + size] for k in range(0, len(packed), size)]
+        got = pd.concat(repeated_text._shared_anchors(iter(frames)))
+        assert set(zip(got["doc_id"], got["anchor"])) == {(doc, name) for doc, name in pairs if count[name] > 1}
+
+
 def test_near_copies_are_found_and_others_left_alone(spark, odd_docs, no_docs):
     line = made_up_text(99, 30)  # many texts share it
     rows = []
