@@ -17,6 +17,7 @@ Other columns play no part.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ from ratescope.llm.words import mix, slices
 
 GRAM = 16
 _BLOCK = 2_000_000  # bytes of pieces per suffix array
-#: Anchors are compared in this many parts, each of which one task holds at a time.
-PARTS = 1 << 12
+#: Pieces are matched in so many turns, each of which shuffles its share of the anchors; the result is the same for any number.
+TURNS = 4
 
 
 def _join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def anchored_pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
 
 
 def _names(anchor: np.ndarray) -> np.ndarray:
-    """44 bits of each anchor's hash, of which the upper 12 are its part. Two anchors with one name only cost a comparison."""
+    """44 bits of each anchor's hash. The upper 12 are its part; a task compares one part at a time. Two anchors with one name only cost a comparison."""
     return (mix(anchor) >> np.uint64(20)).view(np.int64)
 
 
@@ -194,27 +195,29 @@ def remove_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
             text, anchor, start, end = anchored_pieces(encoded, length)
             known, names = [set(a) for a in frame["anchors"]], _names(anchor)
             keep = [a in known[t] for t, a in zip(text.tolist(), names.tolist())]
-            text, anchor, start, end = text[keep], anchor[keep], start[keep], end[keep]
+            text, names, start, end = text[keep], names[keep], start[keep], end[keep]
             piece = [encoded[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
-            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[text], "anchor": anchor.view(np.int64), "start": start, "piece": piece})
+            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[text], "anchor": names, "start": start, "piece": piece})
 
     packed = docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(_packed_anchors(length), "part long, names binary, docs binary")
     shared = packed.repartition("part").sortWithinPartitions("part").mapInPandas(_shared_anchors, "doc_id long, anchor long")
     # Staged, so that what was shuffled for it is gone before the texts are shuffled.
     own = stage(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeats-anchors")
-    cut = stage(
-        texts.join(own, "doc_id").mapInPandas(pieces, "doc_id long, anchor long, start long, piece binary").withColumn("name", F.xxhash64("piece")),
-        "repeats-pieces",
-    )
-    merged = cut.groupBy("anchor", "name", "piece").agg(F.min("doc_id").alias("first"))
-    matched = merged.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-        _match_blocks(length), "anchor long, name long, first long, found binary"
-    )
-    # The first document with a piece has lost what the piece's suffixes found; the later ones lose all of it.
+    cut = stage(texts.join(own, "doc_id").mapInPandas(pieces, "doc_id long, anchor long, start long, piece binary"), "repeats-pieces")
+
+    def matched_runs(cut: DataFrame) -> DataFrame:
+        named = cut.withColumn("name", F.xxhash64("piece"))
+        merged = named.groupBy("anchor", "name", "piece").agg(F.min("doc_id").alias("first"))
+        matched = merged.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+            _match_blocks(length), "anchor long, name long, first long, found binary"
+        )
+        # The first document with a piece has lost what the piece's suffixes found; the later ones lose all of it.
+        met = named.select("doc_id", "anchor", "name", "start", F.length("piece").alias("size")).join(matched, ["anchor", "name"])
+        return met.select("doc_id", "start", "size", F.when(F.col("first") == F.col("doc_id"), F.col("found")).alias("found"))
+
+    runs = [stage(matched_runs(cut.filter(F.col("anchor") % TURNS == turn)), "repeats-runs") for turn in range(TURNS)]
     removed = stage(
-        cut.select("doc_id", "anchor", "name", "start", F.length("piece").alias("size")).join(matched, ["anchor", "name"])
-        .withColumn("found", F.when(F.col("first") == F.col("doc_id"), F.col("found")))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "found")).alias("runs")),
+        reduce(DataFrame.unionByName, runs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "found")).alias("runs")),
         "repeats-removed",
     )
 
